@@ -21,7 +21,8 @@ def feature_array(columns: Sequence[str] = S.FEATURES) -> Column:
 
 
 def squared_distance(features: Column, center: Sequence[float]) -> Column:
-    terms = [(features.getItem(i) - F.lit(float(c))) ** 2 for i, c in enumerate(center)]
+    diffs = [features.getItem(i) - F.lit(float(c)) for i, c in enumerate(center)]
+    terms = [d * d for d in diffs]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
