@@ -56,28 +56,41 @@ def read_double(tok: Column) -> tuple[Column, Column]:
 
 
 def _digits(tok: Column, pos: int, length: int) -> Column:
-    return F.substring(tok, pos, length).cast("long")
+    return F.substring(tok, pos, length).try_cast("long")
 
 
-def read_stamp(date_tok: Column, time_tok: Column) -> tuple[Column, Column]:
-    """dd/MM/yyyy plus HH:mm:ss.SSS as a UTC instant, independent of the session zone."""
-    day = F.try_to_date(date_tok, "dd/MM/yyyy")
-    micros = (
-        F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY)
-        + _digits(time_tok, 1, 2) * 3_600_000_000
-        + _digits(time_tok, 4, 2) * 60_000_000
-        + _digits(time_tok, 7, 2) * 1_000_000
-        + _digits(time_tok, 10, 3) * 1_000
+def stamp_value(date_tok: Column, time_tok: Column) -> Column:
+    """dd/MM/yyyy plus HH:mm:ss.SSS as a UTC instant; NULL for an impossible calendar date.
+
+    Assumes both tokens have the right form (see `read_stamp`). Built from its
+    parts with `try_make_timestamp` in UTC, so the session time zone plays no part.
+    """
+    return F.try_make_timestamp(
+        F.substring(date_tok, 7, 4).try_cast("int"),
+        F.substring(date_tok, 4, 2).try_cast("int"),
+        F.substring(date_tok, 1, 2).try_cast("int"),
+        F.substring(time_tok, 1, 2).try_cast("int"),
+        F.substring(time_tok, 4, 2).try_cast("int"),
+        F.substring(time_tok, 7, 6).try_cast("decimal(8,6)"),
+        F.lit("UTC"),
     )
-    ok = date_tok.rlike(DATE_FORM) & time_tok.rlike(TIME_FORM) & day.isNotNull()
-    return F.when(ok, F.timestamp_micros(micros)), ok
 
 
-def read_period(tok: Column) -> tuple[Column, Column]:
-    """mm:ss.SSS as that time on 1970-01-01 UTC."""
+def read_stamp(date_tok: Column, time_tok: Column) -> tuple[Column, Column]:
+    form = date_tok.rlike(DATE_FORM) & time_tok.rlike(TIME_FORM)
+    value = F.when(form, stamp_value(date_tok, time_tok))
+    return value, form & value.isNotNull()
+
+
+def period_value(tok: Column) -> Column:
+    """mm:ss.SSS as that time on 1970-01-01 UTC (assumes the form is right)."""
     micros = _digits(tok, 1, 2) * 60_000_000 + _digits(tok, 4, 2) * 1_000_000 + _digits(tok, 7, 3) * 1_000
+    return F.timestamp_micros(micros)
+
+
+def read_period(tok: Column) -> tuple[Column, Column]:
     ok = tok.rlike(PERIOD_FORM)
-    return F.when(ok, F.timestamp_micros(micros)), ok
+    return F.when(ok, period_value(tok)), ok
 
 
 def read_field(tokens: Column, field: S.Field) -> tuple[Column, Column]:
@@ -96,6 +109,54 @@ def read_field(tokens: Column, field: S.Field) -> tuple[Column, Column]:
     return tok, tok.isNotNull()
 
 
+_TOKEN_FORMS = {
+    S.INT: INT_FORM, S.XINT: None, S.DOUBLE: DECIMAL_FORM, S.STRING: None, S.PERIOD: PERIOD_FORM,
+}
+
+
+def _bare(form: str) -> str:
+    return form.removeprefix(r"\A").removesuffix(r"\z")
+
+
+def line_form() -> str:
+    """One anchored pattern for a whole well-formed line: every token's form, in order.
+
+    Tokens are separated by single spaces and no token pattern can match a
+    space, so the match is a single left-to-right pass without backtracking
+    across tokens. Tokens past the last field are allowed and ignored.
+    """
+    forms: dict[int, str] = {}
+    for f in S.FIELDS:
+        if f.kind == S.STAMP:
+            forms[f.token] = _bare(DATE_FORM)
+            forms[f.token + 1] = _bare(TIME_FORM)
+        elif f.kind == S.XINT:
+            forms[f.token] = "(X|" + _bare(INT_FORM) + ")"
+        elif _TOKEN_FORMS.get(f.kind):
+            forms[f.token] = "(" + _bare(_TOKEN_FORMS[f.kind]) + ")"
+    body = " ".join(forms.get(i, "[^ ]*") for i in range(S.MIN_TOKENS))
+    return r"\A" + body + r"( [^ ]*)*\z"
+
+
+LINE_FORM = line_form()
+
+
+def fast_value(tokens: Column, field: S.Field) -> Column:
+    """Typed value of a field, assuming the line already matched LINE_FORM (no regex)."""
+    tok = token(tokens, field.token)
+    if field.kind == S.INT:
+        return tok.try_cast("int")
+    if field.kind == S.XINT:
+        return F.when(tok == "X", F.lit(-1)).otherwise(tok.try_cast("int"))
+    if field.kind == S.DOUBLE:
+        return tok.try_cast("double")
+    if field.kind == S.STAMP:
+        return stamp_value(tok, token(tokens, field.token + 1))
+    if field.kind == S.PERIOD:
+        return period_value(tok)
+    return tok
+
+
 def is_failure_line(value: Column | str) -> Column:
     """True when token 44 is an optionally signed integer above 0, however long.
 

@@ -19,12 +19,15 @@ from boxpulse import schema as S
 from boxpulse.functions import tokens as tk
 
 REASON = "reason"
+_TOKENS = "__tokens"
+_LINE = "__line"
+_VALUE = "__v"
 
 
-def _reason(value: Column, tokens: Column, checks: list[tuple[S.Field, Column]]) -> Column:
-    """The first problem of a line, NULL when it is well-formed."""
+def _reason(tokens: Column, checks: list[tuple[S.Field, Column]]) -> Column:
+    """The first problem of a line, NULL when it is well-formed (tokens is NULL for a NULL line)."""
     n = F.size(tokens)
-    chain = F.when(value.isNull(), F.lit("value is NULL"))
+    chain = F.when(tokens.isNull(), F.lit("value is NULL"))
     chain = chain.when(n < S.MIN_TOKENS, F.concat(F.lit("too few tokens: "), n.cast("string")))
     for field, ok in checks:
         last = field.token + 1 if field.kind == S.STAMP else field.token
@@ -38,13 +41,43 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")
 
     Typed fields are only meaningful where `reason` is NULL. Columns in `keep`
     pass through unchanged. Copies are not removed here.
+
+    A well-formed line is recognised by one anchored pattern over the whole
+    line plus the range checks that a pattern cannot make (32-bit integers,
+    real calendar dates); only lines failing that are checked field by field
+    to name the first problem. The typed fields are ordinary projected columns
+    (split once, shared by common-subexpression elimination, generated as
+    separate small methods); the final one-element `inline` keeps the
+    optimizer from copying the parse into later filters.
+    """
+    split = lines.select(*keep, F.col("value").alias(_LINE), tk.split_line("value").alias(_TOKENS))
+    tokens = F.col(_TOKENS)
+    names = [f"{_VALUE}{i}" for i in range(len(S.FIELDS))]
+    typed = split.select(*keep, _LINE, _TOKENS, *[tk.fast_value(tokens, f).alias(n) for f, n in zip(S.FIELDS, names)])
+    # The checks read the projected value columns: inside a short-circuit
+    # chain a repeated cast would not be shared and would run again.
+    fast_ok = F.coalesce(F.col(_LINE).rlike(tk.LINE_FORM), F.lit(False))
+    for f, n in zip(S.FIELDS, names):
+        if f.kind != S.STRING:
+            fast_ok = fast_ok & F.col(n).isNotNull()
+    checks = [(f, tk.read_field(tokens, f)[1]) for f in S.FIELDS]
+    reason = F.when(fast_ok, F.lit(None).cast("string")).otherwise(
+        F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
+    fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, names)]
+    return typed.select(*keep, F.inline(F.array(F.struct(*fields, reason.alias(REASON)))))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work.
+
+    Only when the input has fewer partitions than the default parallelism
+    (a handful of large files or row groups); a large input read in many
+    splits is left as it is, with no extra shuffle.
     """
-    value = F.col("value")
-    tokens = tk.split_line(value)
-    reads = [(f, *tk.read_field(tokens, f)) for f in S.FIELDS]
-    reason = _reason(value, tokens, [(f, ok) for f, _, ok in reads])
-    parsed = F.struct(*[v.alias(f.name) for f, v, _ in reads], reason.alias(REASON))
-    return lines.select(*keep, F.inline(F.array(parsed)))
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
 
 
 def records(lines: DataFrame, columns: tuple[str, ...] = ("record_id", "value")) -> DataFrame:
@@ -54,15 +87,20 @@ def records(lines: DataFrame, columns: tuple[str, ...] = ("record_id", "value"))
 
 
 def parse_messages(lines: DataFrame) -> DataFrame:
-    """record_id and the 47 typed fields of every well-formed record."""
-    parsed = parse_lines(lines, keep=("record_id",))
-    return parsed.where(F.col(REASON).isNull()).select("record_id", *S.FIELD_NAMES).distinct()
+    """record_id and the 47 typed fields of every well-formed record.
+
+    Copies are removed on the raw (record_id, value) pairs first; the shuffle
+    that does it also spreads the parsing over all shuffle partitions,
+    whatever the layout of the input files.
+    """
+    parsed = parse_lines(records(lines), keep=("record_id",))
+    return parsed.where(F.col(REASON).isNull()).select("record_id", *S.FIELD_NAMES)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """record_id, the value as received and the first problem, for every record that does not parse."""
-    parsed = parse_lines(lines, keep=("record_id", "value"))
-    return parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON).distinct()
+    parsed = parse_lines(records(lines), keep=("record_id", "value"))
+    return parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON)
 
 
 def failure_lines(lines: DataFrame) -> DataFrame:
@@ -93,7 +131,7 @@ def line_flags(lines: DataFrame) -> DataFrame:
     The flags depend only on the line, so copies give identical flag rows and
     the de-duplicating shuffle moves a few bytes per record, not the line.
     """
-    parsed = parse_lines(lines, keep=("record_id", "value"))
+    parsed = parse_lines(spread(lines.select("record_id", "value")), keep=("record_id", "value"))
     return parsed.select(
         "record_id",
         tk.is_failure_line("value").alias("failure"),
@@ -114,5 +152,5 @@ def row_counts(lines: DataFrame) -> DataFrame:
 
 def failure_messages(lines: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """Parsed fields of records that are failure lines and well-formed (copies not removed)."""
-    parsed = parse_lines(lines.where(tk.is_failure_line("value")), keep=keep)
+    parsed = parse_lines(spread(lines.where(tk.is_failure_line("value"))), keep=keep)
     return parsed.where(F.col(REASON).isNull())
