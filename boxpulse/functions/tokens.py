@@ -157,6 +157,28 @@ def fast_value(tokens: Column, field: S.Field) -> Column:
     return tok
 
 
+def field_form_ok(tokens: Column, field: S.Field, value: Column) -> Column:
+    """Whether a field is well-formed, given its typed value from `fast_value`.
+
+    The typed value already carries the range checks (NULL when out of range
+    or an impossible date), so only the token's form is left to check.
+    """
+    tok = token(tokens, field.token)
+    if field.kind == S.STRING:
+        return tok.isNotNull()
+    if field.kind == S.STAMP:
+        form = tok.rlike(DATE_FORM) & token(tokens, field.token + 1).rlike(TIME_FORM)
+    elif field.kind == S.XINT:
+        form = (tok == "X") | tok.rlike(INT_FORM)
+    elif field.kind == S.DOUBLE:
+        form = tok.rlike(DECIMAL_FORM)
+    elif field.kind == S.PERIOD:
+        form = tok.rlike(PERIOD_FORM)
+    else:
+        form = tok.rlike(INT_FORM)
+    return F.coalesce(form & value.isNotNull(), F.lit(False))
+
+
 def is_failure_line(value: Column | str) -> Column:
     """True when token 44 is an optionally signed integer above 0, however long.
 

@@ -60,7 +60,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")
     for f, n in zip(S.FIELDS, names):
         if f.kind != S.STRING:
             fast_ok = fast_ok & F.col(n).isNotNull()
-    checks = [(f, tk.read_field(tokens, f)[1]) for f in S.FIELDS]
+    checks = [(f, tk.field_form_ok(tokens, f, F.col(n))) for f, n in zip(S.FIELDS, names)]
     reason = F.when(fast_ok, F.lit(None).cast("string")).otherwise(
         F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
     fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, names)]
