@@ -22,12 +22,14 @@ FAILURE_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _sink_batch(batch: DataFrame, batch_id: int, feed: str, counts: str, kafka_servers: str | None, topic: str) -> None:
+def _sink_batch(batch: DataFrame, epoch: int, checkpoint: str, feed: str, counts: str, kafka_servers: str | None,
+                topic: str) -> None:
     failures = batch.where(is_failure_line("value")).select("record_id", "value").persist()
     try:
         published = failures.count()
         if published == 0:
             return
+        batch_id = state.batch_number(batch.sparkSession, checkpoint, epoch)
         overwrite_partitions(failures.withColumn(BATCH, F.lit(batch_id).cast("long")), feed, (BATCH,))
         if kafka_servers:
             (failures.select("value").write.format("kafka")
@@ -47,7 +49,7 @@ def start_failure_sink(records: DataFrame, feed: str, counts: str, checkpoint: s
     many lines each batch published.
     """
     return (unique_records(records, dedup_delay).writeStream
-            .foreachBatch(lambda df, bid: _sink_batch(df, bid, feed, counts, kafka_servers, topic))
+            .foreachBatch(lambda df, epoch: _sink_batch(df, epoch, checkpoint, feed, counts, kafka_servers, topic))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"}))
             .start())
@@ -67,10 +69,11 @@ def start_failure_device_counts(records: DataFrame, totals: str, checkpoint: str
     Each batch adds its per-device counts to the newest totals version and
     writes the next version, keyed by the batch id, so a replay is harmless.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def run(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        state.upsert_totals(batch.sparkSession, totals, FAILURE_TOTALS_SCHEMA, failure_device_batch(batch), batch_id,
+        version = state.batch_number(batch.sparkSession, checkpoint, epoch)
+        state.upsert_totals(batch.sparkSession, totals, FAILURE_TOTALS_SCHEMA, failure_device_batch(batch), version,
                             keys=["mac"], sums=["failures"], maxima=("last_received",))
 
     return (unique_records(records, dedup_delay).writeStream.foreachBatch(run)

@@ -3,9 +3,10 @@
 Per micro-batch (after copies are removed): failure lines go unchanged and
 without key to the failure feed, well-formed lines are parsed and appended to
 the nested message table, malformed lines go to the rejects table with the
-reason, and the batch's counts go to the monitoring table. Outputs are
-partitioned by batch id and overwritten per batch, so a replay after a
-restart leaves them as they were. Empty batches write nothing.
+reason, and the batch's counts go to the monitoring table. Non-empty batches
+are numbered 0, 1, 2, ... (see `state.batch_number`); outputs are partitioned
+by that number and overwritten per batch, so a replay after a restart leaves
+them as they were. Empty batches write nothing.
 
 The same job loads a folder once as a batch: the file source remembers the
 files it has read, so running the load again appends nothing.
@@ -13,6 +14,7 @@ files it has read, so running the load again appends nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from boxpulse import schema as S
 from boxpulse.functions.tokens import is_failure_line
 from boxpulse.operators.parse import REASON, parse_lines
 from boxpulse.sources.tables import flat_messages, nest_messages, overwrite_partitions
+from boxpulse.streaming import state
 from boxpulse.streaming.sources import record_stream, unique_records
 
 BATCH = "batch_id"
@@ -48,24 +51,34 @@ def publish_failures(failures: DataFrame, targets: IngestTargets, batch_id: int)
          .option("kafka.bootstrap.servers", targets.kafka_servers).option("topic", targets.failure_topic).save())
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, targets: IngestTargets) -> None:
-    """Process one de-duplicated micro-batch of raw records."""
-    if batch.isEmpty():
-        return
+def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int], targets: IngestTargets) -> int | None:
+    """Process one de-duplicated micro-batch of raw records; returns its number, or None when empty.
+
+    `batch_id` may be a callable that is asked for the number only once the
+    batch is known to hold records. The batch is parsed once and cached; its
+    counts are computed first, so an empty batch costs one pass and writes nothing.
+    """
     parsed = parse_lines(batch, keep=("record_id", "value")).withColumn("failure", is_failure_line("value")).persist()
     try:
-        bid = F.lit(batch_id).cast("long").alias(BATCH)
-        publish_failures(parsed.where("failure"), targets, batch_id)
-        good = parsed.where(F.col(REASON).isNull())
-        overwrite_partitions(nest_messages(good, keep=("record_id",)).select("*", bid), targets.messages, (BATCH,))
-        bad = parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON, bid)
-        overwrite_partitions(bad, targets.rejects, (BATCH,))
         counts = parsed.agg(
             F.count(F.lit(1)).alias("received"),
             F.count_if("failure").alias("failures"),
             F.count_if(F.col(REASON).isNull()).alias("stored"),
-        ).select(bid, "received", "failures", "stored", (F.col("received") - F.col("stored")).alias("rejected"))
-        overwrite_partitions(counts, targets.metrics, (BATCH,))
+        ).first()
+        if counts["received"] == 0:
+            return None
+        number = batch_id() if callable(batch_id) else int(batch_id)
+        bid = F.lit(number).cast("long").alias(BATCH)
+        publish_failures(parsed.where("failure"), targets, number)
+        good = parsed.where(F.col(REASON).isNull())
+        overwrite_partitions(nest_messages(good, keep=("record_id",)).select("*", bid), targets.messages, (BATCH,))
+        bad = parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON, bid)
+        overwrite_partitions(bad, targets.rejects, (BATCH,))
+        metrics = batch.sparkSession.createDataFrame(
+            [(number, counts["received"], counts["failures"], counts["stored"], counts["received"] - counts["stored"])],
+            "batch_id bigint, received bigint, failures bigint, stored bigint, rejected bigint")
+        overwrite_partitions(metrics, targets.metrics, (BATCH,))
+        return number
     finally:
         parsed.unpersist()
 
@@ -77,8 +90,11 @@ def start_ingest(records: DataFrame, targets: IngestTargets, checkpoint: str, tr
     `trigger` is passed to `DataStreamWriter.trigger`, e.g. {"processingTime": "2 seconds"}
     for a live feed or {"availableNow": True} to drain what is there and stop.
     """
+    def run(batch: DataFrame, epoch: int) -> None:
+        ingest_batch(batch, lambda: state.batch_number(batch.sparkSession, checkpoint, epoch), targets)
+
     writer = (unique_records(records, dedup_delay).writeStream
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, targets))
+              .foreachBatch(run)
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "2 seconds"})))
     if query_name:

@@ -1,9 +1,9 @@
 """Streaming k-means job: resume the stored model, update it per batch, publish counts and centres.
 
 The model table holds one version per batch (k rows: batch_id, cluster,
-center, weight). A run remembers the version it started from; batch e of the
-run reads the newest complete version up to start + e and writes version
-start + 1 + e. Per batch, in order: the batch's vectors update the model
+center, weight). A run remembers the version it started from; its non-empty
+batch number n (see `state.batch_number`) reads the newest complete version
+up to start + n and writes version start + 1 + n. Per batch, in order: the batch's vectors update the model
 (executors reduce the batch to k sums, the driver applies the rule), the
 batch is assigned to the updated centres and its (mac, cluster) counts are
 written under the new batch id, optional running totals are upserted, the
@@ -63,12 +63,17 @@ def batch_vectors(batch: DataFrame) -> DataFrame:
     return K.feature_vectors(parsed.where(F.col(REASON).isNull()))
 
 
-def kmeans_batch(batch: DataFrame, epoch: int, targets: StreamKMeansTargets, start: int, k: int, decay: float) -> None:
+def kmeans_batch(batch: DataFrame, epoch: int, checkpoint: str, targets: StreamKMeansTargets, start: int, k: int,
+                 decay: float) -> None:
+    """One micro-batch: update the model, then write counts, totals, centres and the new version last."""
     spark = batch.sparkSession
-    target = start + 1 + int(epoch)
-    centers, weights, _ = K.collect_model(newest_model(spark, targets.model, k, up_to=target - 1))
-    vectors = batch_vectors(batch).persist()
+    raw = batch.persist()
+    vectors = batch_vectors(raw).persist()
     try:
+        if raw.isEmpty():
+            return
+        target = start + 1 + state.batch_number(spark, checkpoint, epoch)
+        centers, weights, _ = K.collect_model(newest_model(spark, targets.model, k, up_to=target - 1))
         new_c, new_w, n = U.update(vectors, centers, weights, decay)
         if n == 0:
             return
@@ -80,6 +85,7 @@ def kmeans_batch(batch: DataFrame, epoch: int, targets: StreamKMeansTargets, sta
                                 keys=["mac", "cluster"], sums=["count"])
     finally:
         vectors.unpersist()
+        raw.unpersist()
     model = K.model_frame(spark, new_c, new_w, target)
     K.centers_long(model).coalesce(1).write.mode("overwrite").parquet(targets.centers)
     overwrite_partitions(model.coalesce(1), targets.model, ("batch_id",))
@@ -91,7 +97,7 @@ def start_stream_kmeans(records: DataFrame, targets: StreamKMeansTargets, checkp
     spark = records.sparkSession
     start = start_version(spark, targets.model, checkpoint, k)
     return (unique_records(records, dedup_delay).writeStream
-            .foreachBatch(lambda df, epoch: kmeans_batch(df, epoch, targets, start, k, decay))
+            .foreachBatch(lambda df, epoch: kmeans_batch(df, epoch, checkpoint, targets, start, k, decay))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
             .start())

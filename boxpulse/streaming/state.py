@@ -55,3 +55,31 @@ def upsert_totals(spark: SparkSession, path: str, schema: T.StructType, batch: D
 def current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest version of a versioned table."""
     return read_version(spark, path, schema, newest_version(spark, path, schema))
+
+
+BATCH_LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("seq", T.LongType())])
+
+
+def batch_log_path(checkpoint: str) -> str:
+    return checkpoint.rstrip("/") + ".batches"
+
+
+def batch_number(spark: SparkSession, checkpoint: str, epoch: int) -> int:
+    """Number of a non-empty micro-batch: 0, 1, 2, ... across restarts of one checkpoint.
+
+    Streaming epoch ids also count batches without data (a run started with
+    availableNow ends with one), so they shift across restarts. The log next
+    to the checkpoint records epoch -> number; a replayed epoch gets back the
+    number it had, so its outputs are rewritten in place. The entry is written
+    before any output, so a failure after it cannot renumber the batch.
+    """
+    path = batch_log_path(checkpoint)
+    log = read_if_exists(spark, path, BATCH_LOG_SCHEMA)
+    found = log.where(F.col("epoch") == int(epoch)).select("seq").first()
+    if found is not None:
+        return int(found["seq"])
+    last = log.agg(F.max("seq").alias("s")).first()["s"]
+    seq = 0 if last is None else int(last) + 1
+    entry = spark.createDataFrame([(int(epoch), seq)], BATCH_LOG_SCHEMA)
+    overwrite_partitions(entry.coalesce(1), path, ("epoch",))
+    return seq

@@ -91,3 +91,11 @@ def sql_rows(folder: str, sql: str):
         return [d[0] for d in cur.description], cur.fetchall()
     finally:
         con.close()
+
+
+def flat_frame(spark, rows: list[dict]):
+    """A flat message frame (47 fields, FLAT_SCHEMA) with the given fields set, the rest NULL."""
+    from boxpulse import schema as S
+
+    data = [tuple(r.get(n) for n in S.FIELD_NAMES) for r in rows]
+    return spark.createDataFrame(data, S.FLAT_SCHEMA)
