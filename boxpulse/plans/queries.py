@@ -16,9 +16,11 @@ from boxpulse.operators import kmeans as K
 from boxpulse.operators import membership as M
 from boxpulse.operators import parse as P
 from boxpulse.operators import profile as R
+from boxpulse.operators import refine as RF
 from boxpulse.operators import stream_update as U
 from boxpulse.plans.kmeans import kmeans_training as train_kmeans
 from boxpulse.plans.kmeans import read_users
+from boxpulse.plans.refine import refine_memberships
 from boxpulse.plans.report import write_statistics_report
 from boxpulse.session import scratch_path
 from boxpulse.sources.tables import append_table, flat_messages, nest_messages, read_if_exists, read_table
@@ -224,6 +226,14 @@ def membership_table_check(spark: SparkSession, folder: str, k: int = MEMBERSHIP
     return M.membership_table_check(device_table(spark, folder), attribute_table(spark, folder), k)
 
 
+def soft_membership_refinement(spark: SparkSession, folder: str, k: int = MEMBERSHIP_K, iterations: int = 10,
+                               seed: int = SEED) -> DataFrame:
+    """Refined device and attribute memberships as rows (kind, mac, columnName, value, cluster, weight)."""
+    fitted = refine_memberships(spark, messages(spark, folder), device_table(spark, folder), attribute_table(spark, folder),
+                                k, iterations, seed)
+    return RF.as_long(fitted.q, fitted.j)
+
+
 # K-means ------------------------------------------------------------------------
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
