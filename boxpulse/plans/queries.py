@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxpulse import schema as S
+from boxpulse.operators import delivery as D
 from boxpulse.operators import kmeans as K
 from boxpulse.operators import membership as M
 from boxpulse.operators import parse as P
@@ -81,6 +82,14 @@ def top_failure_devices(spark: SparkSession, folder: str, n: int = 10) -> DataFr
     return R.top_by_count(counts, "mac", "failures", n)
 
 
+def late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return D.late_reports(lines(spark, folder))
+
+
+def redelivery_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return D.redelivery_stats(lines(spark, folder))
+
+
 def message_append(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Parse the raw lines and append them to a nested message table (created if absent).
 
