@@ -42,7 +42,7 @@ def _sink_batch(batch: DataFrame, epoch: int, checkpoint: str, feed: str, counts
 
 
 def start_failure_sink(records: DataFrame, feed: str, counts: str, checkpoint: str, trigger: dict | None = None,
-                       kafka_servers: str | None = None, topic: str = "StbFailure", dedup_delay: str = "1 day") -> StreamingQuery:
+                       kafka_servers: str | None = None, topic: str = "StbFailure", dedup_delay: str = "1 hour") -> StreamingQuery:
     """Publish failure lines unchanged and without key, whether or not they parse.
 
     The feed table holds (record_id, value) per batch; `counts` records how
@@ -63,7 +63,7 @@ def failure_device_batch(batch: DataFrame) -> DataFrame:
 
 
 def start_failure_device_counts(records: DataFrame, totals: str, checkpoint: str, trigger: dict | None = None,
-                                dedup_delay: str = "1 day") -> StreamingQuery:
+                                dedup_delay: str = "1 hour") -> StreamingQuery:
     """Keep (mac, failures, last_received) current after every batch.
 
     Each batch adds its per-device counts to the newest totals version and

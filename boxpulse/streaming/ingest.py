@@ -84,7 +84,7 @@ def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int], targets: I
 
 
 def start_ingest(records: DataFrame, targets: IngestTargets, checkpoint: str, trigger: dict | None = None,
-                 dedup_delay: str = "1 day", query_name: str | None = None) -> StreamingQuery:
+                 dedup_delay: str = "1 hour", query_name: str | None = None) -> StreamingQuery:
     """Start the ingest job on a stream of raw records.
 
     `trigger` is passed to `DataStreamWriter.trigger`, e.g. {"processingTime": "2 seconds"}

@@ -92,7 +92,7 @@ def kmeans_batch(batch: DataFrame, epoch: int, checkpoint: str, targets: StreamK
 
 
 def start_stream_kmeans(records: DataFrame, targets: StreamKMeansTargets, checkpoint: str, k: int = 5,
-                        decay: float = U.DECAY, trigger: dict | None = None, dedup_delay: str = "1 day") -> StreamingQuery:
+                        decay: float = U.DECAY, trigger: dict | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
     """Start streaming k-means from the newest complete model in `targets.model`."""
     spark = records.sparkSession
     start = start_version(spark, targets.model, checkpoint, k)

@@ -38,7 +38,7 @@ def kafka_record_stream(spark: SparkSession, servers: str, topic: str, starting_
     )
 
 
-def unique_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
+def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Drop redelivered copies (same record_id) that arrive within `delay` of the first.
 
     The state holds one key per record id and is purged as the watermark on
