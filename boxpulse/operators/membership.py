@@ -44,14 +44,26 @@ def reporting_devices(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("mac").isNotNull()).select("mac").distinct()
 
 
+def missing_keys(keys: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct `keys` rows with no row in `table`.
+
+    Written as a left join on the distinct stored keys plus a NULL test
+    rather than an anti join: the optimizer would push an anti join below
+    the de-duplication of `keys` and join every raw row; this way each side
+    is reduced to distinct keys (combined map-side) before it is shuffled.
+    """
+    stored = table.select(*key).distinct().withColumn("__stored", F.lit(True))
+    return keys.join(stored, key, "left").where(F.col("__stored").isNull()).select(*key)
+
+
 def new_devices(flat: DataFrame, q: DataFrame) -> DataFrame:
     """Macs that report but have no row at all in Q."""
-    return reporting_devices(flat).join(q.select("mac"), "mac", "left_anti")
+    return missing_keys(reporting_devices(flat), q, ["mac"])
 
 
 def new_attribute_values(flat: DataFrame, j: DataFrame, columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS) -> DataFrame:
     """Attribute values seen in reports with no row in J."""
-    return distinct_attribute_values(flat, columns).join(j.select(*ATTRIBUTE_KEY), ATTRIBUTE_KEY, "left_anti")
+    return missing_keys(distinct_attribute_values(flat, columns), j, ATTRIBUTE_KEY)
 
 
 def init_memberships(keys: DataFrame, key_cols: list[str], k: int = 4, seed: int = 42) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from boxpulse import schema as S
-from boxpulse.functions.validity import known, known_value
+from boxpulse.functions.validity import known, known_rule, known_value
 
 # Placeholder texts of the profiled text fields.
 PLACEHOLDERS = {"playerUrl": ("X",), "serviceAccountNumber": ("-1", "N/A")}
@@ -69,7 +69,7 @@ def unknown_marker_rates(flat: DataFrame, metrics: tuple[str, ...] = S.QUALITY_M
 
 def valid_metric_rows(flat: DataFrame, metric: str = "lost") -> DataFrame:
     """Rows in which `metric` is known, unchanged."""
-    return flat.where(known(metric))
+    return flat.where(known_rule(metric))
 
 
 def exclude_placeholders(flat: DataFrame, field: str = "playerUrl", placeholders: tuple[str, ...] | None = None) -> DataFrame:
