@@ -70,6 +70,7 @@ def test_not_playing_markers(spark):
     assert row["playerUrl"] == "X"
 
 
+# Each case corrupts one token of the made-up line on purpose.
 @pytest.mark.parametrize(
     "change, reason_part",
     [
