@@ -151,6 +151,23 @@ def failure_rate_by_device(flat: DataFrame) -> DataFrame:
     return per_mac.withColumn("share", (F.col("failures") / F.col("messages")).cast("double"))
 
 
+def device_failure_trend(flat: DataFrame) -> DataFrame:
+    """Per mac and UTC day of serverDate: reports, failures, failure share, and how the share
+    moved since the device's previous reporting day (NULL on its first day).
+
+    Reports are counted per (mac, day) first, combined map-side, so the window
+    over each device's days sees one row per day however many reports a busy
+    device sends. NULL mac or serverDate is left out.
+    """
+    per_day = (flat.where(F.col("mac").isNotNull() & F.col("serverDate").isNotNull())
+               .groupBy("mac", utc_day(F.col("serverDate")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("bufUnderruns") > 0).alias("failures")))
+    shares = per_day.withColumn("share", (F.col("failures") / F.col("messages")).cast("double"))
+    previous = F.lag("share").over(Window.partitionBy("mac").orderBy("day"))
+    return shares.select("mac", "day", "messages", "failures", "share", previous.alias("previous_share"),
+                         (F.col("share") - previous).alias("change"))
+
+
 def distinct_devices(flat: DataFrame) -> DataFrame:
     """Distinct macs; case matters, NULL left out."""
     return flat.where(F.col("mac").isNotNull()).select("mac").distinct()

@@ -164,6 +164,10 @@ def failure_rate_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return R.failure_rate_by_device(messages(spark, folder))
 
 
+def device_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return R.device_failure_trend(messages(spark, folder))
+
+
 def distinct_devices(spark: SparkSession, folder: str) -> DataFrame:
     return R.distinct_devices(messages(spark, folder))
 

@@ -24,7 +24,8 @@ def refine_memberships(spark: SparkSession, flat: DataFrame, q_table: DataFrame,
                        columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS) -> Refinement:
     """Start from the stored memberships (fresh random weights where a key has no valid set) and run
     up to `iterations` EM steps, stopping early once the log-likelihood improves by less than
-    `tolerance` relative. Every step's weights are checkpointed, so the plan stays short."""
+    `tolerance` relative. Every step's Q and value profiles are checkpointed, so the plan stays
+    short; J feeds no later step and is stored once, from the last step."""
     ensure_checkpoint_dir(spark)
     counts = M.device_attribute_counts(flat, columns).checkpoint()
     devices = counts.select("mac").distinct()
@@ -33,11 +34,14 @@ def refine_memberships(spark: SparkSession, flat: DataFrame, q_table: DataFrame,
     j = RF.starting_weights(values, j_table, M.ATTRIBUTE_KEY, k, seed).checkpoint()
     b = RF.initial_profiles(counts, j, k).checkpoint()
     fits: list[float] = []
-    for _ in range(iterations):
+    for i in range(iterations):
         out = RF.step(counts, q, b, k)
         fits.append(float(out.fit.first()["fit"]))
-        q, b, j = out.q.checkpoint(), out.b.checkpoint(), out.j.checkpoint()
+        q, b = out.q.checkpoint(), out.b.checkpoint()
+        done = i == iterations - 1 or (len(fits) > 1 and abs(fits[-1] - fits[-2]) <= tolerance * abs(fits[-2]))
+        if done:
+            j = out.j.checkpoint()
         out.cached.unpersist()
-        if len(fits) > 1 and abs(fits[-1] - fits[-2]) <= tolerance * abs(fits[-2]):
+        if done:
             break
     return Refinement(q, j, fits)

@@ -75,11 +75,11 @@ def batch_number(spark: SparkSession, checkpoint: str, epoch: int) -> int:
     """
     path = batch_log_path(checkpoint)
     log = read_if_exists(spark, path, BATCH_LOG_SCHEMA)
-    found = log.where(F.col("epoch") == int(epoch)).select("seq").first()
-    if found is not None:
-        return int(found["seq"])
-    last = log.agg(F.max("seq").alias("s")).first()["s"]
-    seq = 0 if last is None else int(last) + 1
+    row = log.agg(F.max(F.when(F.col("epoch") == int(epoch), F.col("seq"))).alias("found"),
+                  F.max("seq").alias("last")).first()
+    if row["found"] is not None:
+        return int(row["found"])
+    seq = 0 if row["last"] is None else int(row["last"]) + 1
     entry = spark.createDataFrame([(int(epoch), seq)], BATCH_LOG_SCHEMA)
     overwrite_partitions(entry.coalesce(1), path, ("epoch",))
     return seq

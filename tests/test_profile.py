@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -124,3 +125,26 @@ def test_exclude_placeholders(spark, field, kept):
     values = {"playerUrl": ["u", "X", None, " X"], "serviceAccountNumber": ["-1", "N/A", None, "S1"]}[field]
     flat = flat_frame(spark, [{field: v} for v in values])
     assert R.exclude_placeholders(flat, field).count() == kept
+
+
+def test_device_failure_trend_follows_each_device_day_by_day(spark):
+    def at(day, hour=0):
+        return dt.datetime(2026, 10, day, hour, tzinfo=dt.timezone.utc)
+
+    flat = flat_frame(spark, [
+        {"mac": "a", "serverDate": at(1), "bufUnderruns": 0},
+        {"mac": "a", "serverDate": at(1, 23), "bufUnderruns": 3},
+        {"mac": "a", "serverDate": at(4), "bufUnderruns": 1},       # next reporting day, two days later
+        {"mac": "a", "serverDate": at(4), "bufUnderruns": 1},       # repeated row counts twice
+        {"mac": "a", "serverDate": at(4), "bufUnderruns": None},
+        {"mac": "A", "serverDate": at(1), "bufUnderruns": 1},       # another device: case matters
+        {"mac": None, "serverDate": at(1), "bufUnderruns": 1},
+        {"mac": "a", "serverDate": None, "bufUnderruns": 1},
+    ])
+    got = {(r["mac"], r["day"]): (r["messages"], r["failures"], r["share"], r["previous_share"], r["change"])
+           for r in R.device_failure_trend(flat).collect()}
+    assert got[("a", dt.date(2026, 10, 1))] == (2, 1, 0.5, None, None)
+    a4 = got[("a", dt.date(2026, 10, 4))]
+    assert a4[:4] == (3, 2, 2 / 3, 0.5) and math.isclose(a4[4], 2 / 3 - 0.5)
+    assert got[("A", dt.date(2026, 10, 1))] == (1, 1, 1.0, None, None)
+    assert len(got) == 3
