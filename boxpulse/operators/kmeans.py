@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +58,16 @@ def model_frame(spark: SparkSession, centers: Centers, weights: Sequence[float],
     return spark.createDataFrame(data, S.MODEL_SCHEMA)
 
 
+def random_centers(k: int, seed: int, dim: int = len(S.FEATURES)) -> Centers:
+    """k centres with coordinates drawn from a standard normal distribution, repeatable by seed.
+
+    A streaming model starts from these with weight 0, so the first batch
+    moves every cluster that receives points to those points' mean.
+    """
+    rng = np.random.default_rng(seed)
+    return [[float(x) for x in row] for row in rng.standard_normal((k, dim))]
+
+
 def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
     schema = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("center", T.ArrayType(T.DoubleType()))])
     return spark.createDataFrame([(i + 1, [float(x) for x in c]) for i, c in enumerate(centers)], schema)

@@ -44,15 +44,23 @@ def newest_model(spark: SparkSession, model_table: str, k: int, up_to: int | Non
     return K.newest_complete_model(table, k)
 
 
-def start_version(spark: SparkSession, model_table: str, checkpoint: str, k: int) -> int:
-    """The model version this checkpoint started from, fixed at the first start."""
+def start_version(spark: SparkSession, model_table: str, checkpoint: str, k: int, seed: int = 42) -> int:
+    """The model version this checkpoint started from, fixed at the first start.
+
+    Without a complete stored model the job starts cold: k random centres
+    (`K.random_centers`) of weight 0 are written as the version above every
+    stored one (0 for an empty table), so a version cut short is never read.
+    """
     marker = checkpoint.rstrip("/") + ".start"
     found = read_if_exists(spark, marker, "start bigint").first()
     if found is not None:
         return int(found["start"])
     _, _, version = K.collect_model(newest_model(spark, model_table, k))
     if version is None:
-        raise ValueError(f"no complete model with {k} clusters in {model_table}")
+        stored = read_if_exists(spark, model_table, S.MODEL_SCHEMA).agg(F.max("batch_id")).first()[0]
+        version = 0 if stored is None else int(stored) + 1
+        seed_model = K.model_frame(spark, K.random_centers(k, seed), [0.0] * k, version)
+        overwrite_partitions(seed_model.coalesce(1), model_table, ("batch_id",))
     spark.createDataFrame([(int(version),)], "start bigint").coalesce(1).write.mode("overwrite").parquet(marker)
     return int(version)
 
@@ -92,10 +100,12 @@ def kmeans_batch(batch: DataFrame, epoch: int, checkpoint: str, targets: StreamK
 
 
 def start_stream_kmeans(records: DataFrame, targets: StreamKMeansTargets, checkpoint: str, k: int = 5,
-                        decay: float = U.DECAY, trigger: dict | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
-    """Start streaming k-means from the newest complete model in `targets.model`."""
+                        decay: float = U.DECAY, trigger: dict | None = None, dedup_delay: str = "1 hour",
+                        seed: int = 42) -> StreamingQuery:
+    """Start streaming k-means from the newest complete model in `targets.model`, or from
+    k random centres of weight 0 (drawn with `seed`) when there is none."""
     spark = records.sparkSession
-    start = start_version(spark, targets.model, checkpoint, k)
+    start = start_version(spark, targets.model, checkpoint, k, seed)
     return (unique_records(records, dedup_delay).writeStream
             .foreachBatch(lambda df, epoch: kmeans_batch(df, epoch, checkpoint, targets, start, k, decay))
             .option("checkpointLocation", checkpoint)

@@ -155,3 +155,33 @@ def test_stream_kmeans_restart_matches_one_run(spark, day_files, tmp_path):
     np.testing.assert_allclose([r["center"] for r in one], [r["center"] for r in two], rtol=1e-12)
     assert one_counts == two_counts and one_totals == two_totals
     assert sum(c[3] for c in one_counts) == sum(t[2] for t in one_totals)
+
+
+def test_stream_kmeans_starts_cold_from_seeded_random_centres(spark, day_files, tmp_path):
+    _, files = day_files
+    finals = []
+    for run in ("a", "b"):
+        root = tmp_path / run
+        landing = str(root / "in")
+        targets = SK.StreamKMeansTargets(model=str(root / "model"), counts=str(root / "counts"), centers=str(root / "centers"))
+        feed(files, landing, 2)
+        drain(SK.start_stream_kmeans(record_stream(spark, landing, max_files_per_trigger=1), targets, str(root / "ckpt"),
+                                     k=5, trigger={"availableNow": True}, seed=7))
+        model = spark.read.schema(S.MODEL_SCHEMA).parquet(targets.model)
+        first = sorted(model.where("batch_id = 0").collect(), key=lambda r: r["cluster"])
+        assert [r["weight"] for r in first] == [0.0] * 5
+        assert [list(r["center"]) for r in first] == K.random_centers(5, 7)
+        final = sorted(K.newest_complete_model(model, 5).collect(), key=lambda r: r["cluster"])
+        assert [r["batch_id"] for r in final] == [2] * 5 and sum(r["weight"] for r in final) > 0
+        finals.append([list(r["center"]) + [r["weight"]] for r in final])
+    assert finals[0] == finals[1]
+
+
+def test_stream_kmeans_cold_start_writes_above_a_cut_short_version(spark, tmp_path):
+    model = str(tmp_path / "model")
+    partial = [(3, c, [0.0] * 14, 1.0) for c in (1, 2)]
+    spark.createDataFrame(partial, S.MODEL_SCHEMA).write.partitionBy("batch_id").parquet(model)
+    assert SK.start_version(spark, model, str(tmp_path / "ckpt"), k=5) == 4
+    seeded = K.newest_complete_model(spark.read.schema(S.MODEL_SCHEMA).parquet(model), 5).collect()
+    assert sorted(r["cluster"] for r in seeded) == [1, 2, 3, 4, 5] and {r["batch_id"] for r in seeded} == {4}
+    assert SK.start_version(spark, model, str(tmp_path / "ckpt"), k=5) == 4
