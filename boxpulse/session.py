@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC session time, adaptive execution (runtime
 # coalescing, skew splitting and broadcast conversion), ANSI semantics, and
 # streaming state in RocksDB (off-heap, so de-duplication state can outgrow
-# executor memory).
+# executor memory) with changelog checkpointing (a batch commit uploads the
+# changed keys, not a snapshot of the whole state).
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
