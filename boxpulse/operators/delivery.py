@@ -36,17 +36,20 @@ def redelivery_stats(lines: DataFrame) -> DataFrame:
     """Per UTC receive day: rows received, distinct records, redelivered copies (rows minus records),
     and retried records: records whose non-empty line was already sent under a lower record_id.
 
-    The first record_id of each line is found with an aggregate combined
-    map-side; joining it back is an equi-join on the line text, where
-    adaptive execution splits a line repeated very often across tasks.
+    Copies of a record are identical rows, so each line's records are distinct
+    ids and all but the lowest are retries: per day, retried = records with a
+    non-empty line minus lines first sent that day. The line text is shuffled
+    once, by an aggregate combined map-side (a line repeated very often is
+    reduced in each task before it moves); records are counted on
+    (record_id, day, flag), a few bytes each, and the rest joins per-day rows.
     """
-    rows = lines.groupBy(utc_day(F.col("received_at")).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    recs = lines.select("record_id", "value", utc_day(F.col("received_at")).alias("day")).distinct()
-    texts = recs.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    first = texts.groupBy("value").agg(F.min("record_id").alias("first_id"))
-    retried = (texts.join(first, "value").where(F.col("record_id") > F.col("first_id"))
-               .groupBy("day").agg(F.count(F.lit(1)).alias("retried")))
-    per_day = recs.groupBy("day").agg(F.count(F.lit(1)).alias("records"))
-    out = rows.join(per_day, "day").join(retried, "day", "left")
+    day = utc_day(F.col("received_at")).alias("day")
+    has_text = F.col("value").isNotNull() & (F.col("value") != "")
+    rows = lines.groupBy(day).agg(F.count(F.lit(1)).alias("rows"))
+    recs = lines.select("record_id", day, has_text.alias("has_text")).distinct()
+    per_day = recs.groupBy("day").agg(F.count(F.lit(1)).alias("records"), F.count_if("has_text").alias("texts"))
+    first_days = (lines.where(has_text).groupBy("value").agg(F.min_by(day, F.col("record_id")).alias("day"))
+                  .groupBy("day").agg(F.count(F.lit(1)).alias("firsts")))
+    out = rows.join(per_day, "day").join(first_days, "day", "left")
     return out.select("day", "rows", "records", (F.col("rows") - F.col("records")).alias("redelivered"),
-                      F.coalesce("retried", F.lit(0)).cast("long").alias("retried"))
+                      (F.col("texts") - F.coalesce("firsts", F.lit(0))).cast("long").alias("retried"))
