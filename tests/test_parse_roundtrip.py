@@ -19,7 +19,6 @@ from boxpulse import schema as S
 from boxpulse.operators import parse as P
 
 EPOCH = dt.datetime(1970, 1, 1)
-IGNORED_TOKENS = (10, 31)
 
 TEXT = st.text(alphabet=st.characters(min_codepoint=33, max_codepoint=126), min_size=1, max_size=30)
 LONG_TEXT = st.text(alphabet=st.characters(min_codepoint=33, max_codepoint=126), min_size=900, max_size=1200)
@@ -71,7 +70,7 @@ def period_token(draw):
 @st.composite
 def report(draw):
     """(line, expected values by field name)."""
-    tokens = [draw(TEXT) for _ in range(S.MIN_TOKENS)]
+    tokens = [draw(TEXT) for _ in range(S.MIN_TOKENS)]  # ignored tokens (10, 31) keep this text
     expected = {}
     for f in S.FIELDS:
         if f.kind == S.INT:
