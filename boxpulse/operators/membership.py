@@ -8,7 +8,7 @@ clusters it is the matrix product of Q and J.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,6 +19,20 @@ from boxpulse.functions.weights import stick_breaking_units, units_to_weight
 ATTRIBUTE_KEY = ["columnName", "value"]
 
 
+def clusters_present(k: int) -> Column:
+    """Aggregate: how many of the clusters 1..k a group has rows for (other cluster numbers ignored).
+
+    For k up to 63 the clusters seen are OR-ed into one bit mask, a plain
+    aggregate combined map-side; a distinct count inside a grouped aggregate
+    would make Spark expand every row and aggregate twice.
+    """
+    in_range = F.col("cluster").between(1, k)
+    if k > 63:
+        return F.count_distinct(F.when(in_range, F.col("cluster")))
+    bit = F.pow(F.lit(2.0), F.col("cluster") - 1).cast("long")  # exact: powers of two up to 2^62
+    return F.bit_count(F.coalesce(F.bit_or(F.when(in_range, bit)), F.lit(0).cast("long"))).cast("long")
+
+
 def attribute_pairs(flat: DataFrame, columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Long form (keep..., columnName, value) of the chosen columns, NULL values left out."""
     stacked = flat.select(
@@ -149,7 +163,7 @@ def table_check(table: DataFrame, name: str, key: list[str], k: int = 4) -> Data
     per_key = table.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("pvod").alias("total"),
-        F.count_distinct(F.when(F.col("cluster").between(1, k), F.col("cluster"))).alias("present"),
+        clusters_present(k).alias("present"),
     )
     summary = per_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),

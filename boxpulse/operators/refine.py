@@ -34,14 +34,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxpulse.functions.joins import join_small
-from boxpulse.operators.membership import ATTRIBUTE_KEY, init_memberships
+from boxpulse.operators.membership import ATTRIBUTE_KEY, clusters_present, init_memberships
 
 
 def weight_arrays(table: DataFrame, key: list[str], k: int) -> DataFrame:
     """(key..., w array<double>) for keys whose stored rows are exactly one per cluster 1..k, summing to 1."""
     per_key = table.groupBy(*key).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.when(F.col("cluster").between(1, k), F.col("cluster"))).alias("present"),
+        clusters_present(k).alias("present"),
         F.sum("pvod").alias("total"),
         *[F.sum(F.when(F.col("cluster") == c, F.col("pvod"))).cast("double").alias(f"w{c}") for c in range(1, k + 1)],
     )

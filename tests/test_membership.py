@@ -155,3 +155,11 @@ def test_weight_check_failure_writes_nothing(spark, work_dir, monkeypatch):
     with pytest.raises(MJ.WeightSumError):
         MJ.extend_device_memberships(spark, flat, table, k=4, seed=1)
     assert not os.path.exists(table)
+
+
+@pytest.mark.parametrize("k", [4, 70])
+def test_clusters_present_counts_each_cluster_in_range_once(spark, k):
+    rows = [("a", c) for c in (1, 2, 2, 4, 0, -3, None, 99)] + [("b", None), ("c", k), ("c", k + 1)]
+    df = spark.createDataFrame(rows, "key string, cluster int")
+    got = {r["key"]: r["present"] for r in df.groupBy("key").agg(M.clusters_present(k).alias("present")).collect()}
+    assert got == {"a": 3, "b": 0, "c": 1}
