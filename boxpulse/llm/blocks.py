@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +34,13 @@ def blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
     """
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        texts = utf8(batch.column(1))
-        start = size = 0
-        for end, text in enumerate(texts):
-            if size and size + len(text) > block_bytes:
-                yield ids[start:end], texts[start:end]
-                start, size = end, 0
-            size += len(text)
-        if start < len(texts):
-            yield ids[start:], texts[start:]
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype="i8")
+        start = 0
+        while start < len(ids):
+            limit = (ends[start - 1] if start else 0) + block_bytes
+            end = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            yield ids[start:end], utf8(batch.column(1)[start:end])
+            start = end
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

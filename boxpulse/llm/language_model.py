@@ -31,7 +31,7 @@ MAX_PAIRS = 6_000_000
 BUCKET_BYTES = 8 << 20
 MIN_BUCKETS = 48
 # Bytes of text that numpy handles at once.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # A document's end is a word of its own; UTF-8 has no such byte.
 END = b"\xff"
 # What stands before the first word.
@@ -62,6 +62,19 @@ def stream(tokens: list[bytes]) -> bytes:
     return START + b" ".join(tokens) + b" "
 
 
+def groups(streams: Iterator[bytes], size: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """Lists of neighbouring streams of about `size` bytes."""
+    part, held = [], 0
+    for one in streams:
+        part.append(one)
+        held += len(one)
+        if held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 def context_pairs(streams: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Slices of the joined streams: per byte, its stream's number, and itself with the ORDER bytes before it as one number."""
     joined = np.frombuffer(b"".join(streams), "u1")
@@ -162,12 +175,13 @@ def read_block(block: int, ids: np.ndarray, texts: list[bytes], buckets: int) ->
         tokens = [*words(text), END]
         for word in tokens:
             number.setdefault(word, len(number))
-        per_doc.append(np.unique(np.fromiter(map(number.__getitem__, tokens), "i8", len(tokens)), return_counts=True))
+        found, counts = np.unique(np.fromiter(map(number.__getitem__, tokens), "i4", len(tokens)), return_counts=True)
+        per_doc.append((found, counts.astype("i4")))
         training.append(not is_held_out(doc_id))
     vocabulary = list(number)
     bucket = np.fromiter(map(crc32, vocabulary), "i8", len(vocabulary)) % buckets
     order = np.argsort(bucket, kind="stable")
-    rank = np.empty(len(order), "i8")
+    rank = np.empty(len(order), "i4")
     rank[order] = np.arange(len(order))
     trained = np.zeros(len(order), "i8")
     for used, (found, counts) in zip(training, per_doc):
@@ -175,10 +189,11 @@ def read_block(block: int, ids: np.ndarray, texts: list[bytes], buckets: int) ->
             trained[found] += counts
     rows = [{"block": block, "bucket": -1, "doc_ids": ids.tobytes(),
              "sizes": np.array([len(f) for f, _ in per_doc], "i4").tobytes(),
-             "numbers": np.concatenate([rank[f] for f, _ in per_doc]).astype("i4").tobytes(),
-             "counts": np.concatenate([c for _, c in per_doc]).astype("i4").tobytes()}]
-    streams = [stream([*words(text), END]) for text, used in zip(texts, training) if used]
-    slices = [np.unique(pairs, return_counts=True) for _, pairs in context_pairs(streams)]
+             "numbers": np.concatenate([rank[f] for f, _ in per_doc]).tobytes(),
+             "counts": np.concatenate([c for _, c in per_doc]).tobytes()}]
+    per_doc.clear()
+    streams = (stream([*words(text), END]) for text, used in zip(texts, training) if used)
+    slices = [np.unique(pairs, return_counts=True) for part in groups(streams) for _, pairs in context_pairs(part)]
     pairs, seen = add_up([p for p, _ in slices], [c for _, c in slices])
     place = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
     by_place = np.argsort(place, kind="stable")
