@@ -32,6 +32,10 @@ BUCKET_BYTES = 8 << 20
 MIN_BUCKETS = 48
 # Bytes of text that numpy handles at once.
 SLICE_BYTES = 1 << 20
+# Distinct pairs of several slices that are kept apart before they are added up.
+MERGE_PAIRS = 1_000_000
+# Text of a block, whose words and pairs a task holds at once.
+BLOCK_BYTES = 10 << 20
 # A document's end is a word of its own; UTF-8 has no such byte.
 END = b"\xff"
 # What stands before the first word.
@@ -99,6 +103,19 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype("i8")
 
 
+def count_pairs(streams: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of all streams with their counts."""
+    keys, counts = [], []
+    for part in groups(streams):
+        for _, pairs in context_pairs(part):
+            distinct, times = np.unique(pairs, return_counts=True)
+            keys.append(distinct)
+            counts.append(times)
+            if sum(map(len, keys)) > MERGE_PAIRS + 2 * len(keys[0]):
+                keys, counts = ([total] for total in add_up(keys, counts))
+    return add_up(keys, counts)
+
+
 class Trie:
     """Follower counts of the contexts of each length, from those of the longest."""
 
@@ -108,13 +125,13 @@ class Trie:
             keys, seen = add_up([pairs & self.mask(order)], [counts])
             contexts, first, symbols = np.unique(keys >> np.uint64(8), return_index=True, return_counts=True)
             total = np.add.reduceat(seen, first) if len(first) else seen
-            self.levels.append({"pairs": keys, "seen": seen, "contexts": contexts, "total": total,
-                                "symbols": symbols, "covered": np.zeros(len(contexts))})
+            self.levels.append({"pairs": keys, "seen": seen.astype("f4"), "contexts": contexts, "total": total.astype("f4"),
+                                "symbols": symbols.astype("f4"), "covered": np.zeros(len(contexts), "f4")})
         for order, upper, lower in zip(range(ORDER - 1, -1, -1), self.levels, self.levels[1:]):
             # how much of the shorter context's total belongs to symbols that the longer one has seen
             known = lower["seen"][np.searchsorted(lower["pairs"], upper["pairs"] & self.mask(order))]
             place = np.searchsorted(upper["contexts"], upper["pairs"] >> np.uint64(8))
-            upper["covered"] = np.bincount(place, known, len(upper["contexts"]))
+            upper["covered"] = np.bincount(place, known, len(upper["contexts"])).astype("f4")
 
     @staticmethod
     def mask(order: int) -> np.uint64:
@@ -131,7 +148,7 @@ class Trie:
             keys = pairs[left] & self.mask(order)
             at = np.minimum(np.searchsorted(level["contexts"], keys >> np.uint64(8)), len(level["contexts"]) - 1)
             there = level["contexts"][at] == keys >> np.uint64(8)
-            total = np.where(there, level["total"][at] - covered[left], 0)
+            total = np.where(there, np.maximum(level["total"][at] - covered[left], 0), 0)
             symbols = np.where(there, level["symbols"][at] - excluded[left], 0)
             spot = np.minimum(np.searchsorted(level["pairs"], keys), len(level["pairs"]) - 1)
             hit = level["pairs"][spot] == keys
@@ -161,7 +178,7 @@ def read_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for at, (ids, texts) in enumerate(blocks(batches)):
+        for at, (ids, texts) in enumerate(blocks(batches, BLOCK_BYTES)):
             yield pa.RecordBatch.from_pylist(read_block(part + at, np.asarray(ids, "i8"), texts, buckets),
                                              arrow_schema(WORD_FIELDS))
 
@@ -193,8 +210,7 @@ def read_block(block: int, ids: np.ndarray, texts: list[bytes], buckets: int) ->
              "counts": np.concatenate([c for _, c in per_doc]).tobytes()}]
     per_doc.clear()
     streams = (stream([*words(text), END]) for text, used in zip(texts, training) if used)
-    slices = [np.unique(pairs, return_counts=True) for part in groups(streams) for _, pairs in context_pairs(part)]
-    pairs, seen = add_up([p for p, _ in slices], [c for _, c in slices])
+    pairs, seen = count_pairs(streams)
     place = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
     by_place = np.argsort(place, kind="stable")
     word_ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
