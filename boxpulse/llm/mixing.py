@@ -22,6 +22,8 @@ from boxpulse.llm.blocks import stored
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
 PACKET_WORDS = 256
+# The virtual time until which packets queue.
+LAST_MOMENT = 2
 # Rows of a bucket on average, and the fewest buckets.
 BUCKET_ROWS = 20_000
 MIN_BUCKETS = 64
@@ -95,13 +97,15 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, max_
     before = F.col("copy") * F.col("source_size") + F.col("sent") - F.col("size")
     packets = packets.withColumns({"words": end - F.col("start"),
                                    "finish": F.coalesce(F.try_divide(before + end, F.col("target")), F.lit(0.0))})
-    # finish times above 1 lie beyond the source's target; words are sent evenly over the times up to 1
-    moment = F.least(F.floor(F.col("finish") * buckets), F.lit(buckets * 4)).cast("long")
-    queued = running_total(packets, [], moment, [F.col(c) for c in ("finish", "place", "doc_id", "copy", "start")], "words", "total")
+    # Words are sent evenly over the times up to 1, by when the sources reach their targets. Packets long after
+    # that are not taken, and a large source with a small target has many of them.
+    packets = packets.filter(F.col("finish") <= LAST_MOMENT)
+    queued = running_total(packets, [], F.floor(F.col("finish") * buckets).cast("long"),
+                           [F.col(c) for c in ("finish", "place", "doc_id", "copy", "start")], "words", "total")
     budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    taken = F.sum(F.when(F.col("total") <= budget, F.col("words")).otherwise(0))
-    return queued.groupBy("doc_id").agg(
-        *[F.first(c).alias(c) for c in ("source", "size", "source_size", "target")], taken.alias("taken")).withColumn(
+    taken = queued.filter(F.col("total") <= budget).groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("words"))
+    return sent.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken")).withColumn(
         "copies", F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.try_divide("taken", "size"))).cast("int"))
 
 
