@@ -175,8 +175,8 @@ class RepeatIndex:
             shared = np.repeat(size > 1, size) & ~many
             bucket = rows[0]["bucket"]
             merged = []
-            if keep:  # levels below `top` join the batch in a new level
-                joins = level < top
+            joins = level < top
+            if keep and joins.any():  # the batch and the levels below `top` form a new level
                 held, place = np.unique(keys[joins], return_index=True)
                 known = np.logical_or.reduceat(many | np.repeat(size > 1, size), first)
                 merged = [entry(bucket, held, docs[joins][place], known[np.searchsorted(keys[first], held)], top)]

@@ -23,10 +23,12 @@ from boxpulse.llm.blocks import stored, utf8, with_text_result
 TRAIN_ROWS = 20_000
 # Words and word beginnings that the models may weigh, the most telling first.
 VOCABULARY = 256
+# Standard deviations by which such a word must be more frequent in toxic texts.
+MIN_SCORE = 3
 # Bytes of the beginnings that stand for inflected and compound words.
 STEMS = (4, 5, 6, 7, 8)
 FOLDS = 3
-THRESHOLD = 0.3
+THRESHOLD = 0.5
 # Bytes that words consist of; A-Z become a-z, other ASCII characters separate words.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -70,7 +72,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 12) -> np.ndarray:
-    """Logistic regression (last weight: bias) by Newton's method."""
+    """Logistic regression (last weight: bias) by Newton's method.
+
+    One more row without words and without the label keeps texts of which
+    nothing is known on the clean side, also where there are no labels.
+    """
+    x, y = np.vstack([x, np.zeros((1, x.shape[1]), "f4")]), np.append(y, 0)
     x = np.hstack([x, np.ones((len(x), 1), "f4")])
     w = np.zeros(x.shape[1])
     for _ in range(steps):
@@ -107,7 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
     `categories` gives each category, in chain order, as a 0/1 expression over
     the columns of `labels` and `text`. The driver receives at most
     `vocabulary` words and, per training document, the numbers of those it
-    has. Without labelled documents every probability is one half.
+    has. Without labelled documents no text is toxic.
     """
     chosen = labels.filter("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     marks = [F.coalesce(c.cast("int"), F.lit(0)).alias(f"y{i}") for i, c in enumerate(categories.values())]
@@ -130,10 +137,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
     totals = sample.agg(F.count("*"), F.sum(any_mark)).first()
     n, m = totals[0], totals[1] or 0
     rate = (m + 1) / (n + 2)
-    # how many standard deviations a word's share of marked texts lies from that of all texts
-    score = F.abs(F.col("m") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 1)
+    # how many standard deviations a word's share of marked texts lies above that of all texts
+    score = (F.col("m") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 1)
     words = (sample.select("text", any_mark).mapInArrow(count, "word binary, n long, m long")
-             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).filter("n >= 3")
+             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).filter((F.col("n") >= 3) & (score >= MIN_SCORE))
              .orderBy(score.desc(), "word").limit(vocabulary).select("word").collect())
     number = {bytes(row[0]): i for i, row in enumerate(words)}
     finder = Chain([], number, np.zeros(0), np.zeros(0), np.zeros(0))
@@ -149,7 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
     x = np.zeros((len(data), len(number)), "f4")
     for i, found in enumerate(data["found"]):
         x[i, found] = 1
-    labels_matrix = data[[f"y{i}" for i in range(len(categories))]].to_numpy("f4").reshape(len(data), -1)
+    labels_matrix = data[[f"y{i}" for i in range(len(categories))]].to_numpy("f4").reshape(len(data), len(categories))
     return fit_chain(x, labels_matrix, np.arange(len(data)) % FOLDS, number, list(categories))
 
 
