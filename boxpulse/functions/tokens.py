@@ -35,20 +35,6 @@ def token(tokens: Column, i: int) -> Column:
     return F.get(tokens, i)
 
 
-def read_int(tok: Column) -> tuple[Column, Column]:
-    value = tok.try_cast("int")
-    ok = tok.rlike(INT_FORM) & value.isNotNull()
-    return value, ok
-
-
-def read_xint(tok: Column) -> tuple[Column, Column]:
-    """Integer, or the not-playing marker X read as -1."""
-    number, number_ok = read_int(tok)
-    value = F.when(tok == "X", F.lit(-1)).otherwise(number)
-    ok = (tok == "X") | number_ok
-    return value, ok
-
-
 def read_double(tok: Column) -> tuple[Column, Column]:
     value = tok.try_cast("double")
     ok = tok.rlike(DECIMAL_FORM) & value.isNotNull()
@@ -62,7 +48,7 @@ def _digits(tok: Column, pos: int, length: int) -> Column:
 def stamp_value(date_tok: Column, time_tok: Column) -> Column:
     """dd/MM/yyyy plus HH:mm:ss.SSS as a UTC instant; NULL for an impossible calendar date.
 
-    Assumes both tokens have the right form (see `read_stamp`). Built from its
+    Assumes both tokens have the right form . Built from its
     parts with `try_make_timestamp` in UTC, so the session time zone plays no part.
     """
     return F.try_make_timestamp(
@@ -76,39 +62,12 @@ def stamp_value(date_tok: Column, time_tok: Column) -> Column:
     )
 
 
-def read_stamp(date_tok: Column, time_tok: Column) -> tuple[Column, Column]:
-    form = date_tok.rlike(DATE_FORM) & time_tok.rlike(TIME_FORM)
-    value = F.when(form, stamp_value(date_tok, time_tok))
-    return value, form & value.isNotNull()
-
-
 def period_value(tok: Column) -> Column:
     """mm:ss.SSS as that time on 1970-01-01 UTC (assumes the form is right)."""
     micros = _digits(tok, 1, 2) * 60_000_000 + _digits(tok, 4, 2) * 1_000_000 + _digits(tok, 7, 3) * 1_000
     return F.timestamp_micros(micros)
 
 
-def read_period(tok: Column) -> tuple[Column, Column]:
-    ok = tok.rlike(PERIOD_FORM)
-    return F.when(ok, period_value(tok)), ok
-
-
-def read_field(tokens: Column, field: S.Field) -> tuple[Column, Column]:
-    """Typed value and form check of one report field."""
-    tok = token(tokens, field.token)
-    if field.kind == S.INT:
-        return read_int(tok)
-    if field.kind == S.XINT:
-        return read_xint(tok)
-    if field.kind == S.DOUBLE:
-        return read_double(tok)
-    if field.kind == S.STAMP:
-        return read_stamp(tok, token(tokens, field.token + 1))
-    if field.kind == S.PERIOD:
-        return read_period(tok)
-    return tok, tok.isNotNull()
-
-
 _TOKEN_FORMS = {
     S.INT: INT_FORM, S.XINT: None, S.DOUBLE: DECIMAL_FORM, S.STRING: None, S.PERIOD: PERIOD_FORM,
 }
@@ -123,7 +82,8 @@ def line_form() -> str:
 
     Tokens are separated by single spaces and no token pattern can match a
     space, so the match is a single left-to-right pass without backtracking
-    across tokens. Tokens past the last field are allowed and ignored.
+    across tokens. Whatever follows the last field is taken in one step, so a
+    line of any length is matched without recursion.
     """
     forms: dict[int, str] = {}
     for f in S.FIELDS:
@@ -135,7 +95,7 @@ def line_form() -> str:
         elif _TOKEN_FORMS.get(f.kind):
             forms[f.token] = "(" + _bare(_TOKEN_FORMS[f.kind]) + ")"
     body = " ".join(forms.get(i, "[^ ]*") for i in range(S.MIN_TOKENS))
-    return r"\A" + body + r"( [^ ]*)*\z"
+    return r"(?s)\A" + body + r"( .*)?\z"
 
 
 LINE_FORM = line_form()

@@ -36,6 +36,28 @@ def _reason(tokens: Column, checks: list[tuple[S.Field, Column]]) -> Column:
     return chain
 
 
+def _typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, list[str], Column]:
+    """Lines split once with their typed values, the value columns' names, and whether a line is well-formed."""
+    split = lines.select(*keep, F.col("value").alias(_LINE), tk.split_line("value").alias(_TOKENS))
+    tokens = F.col(_TOKENS)
+    names = [f"{_VALUE}{i}" for i in range(len(S.FIELDS))]
+    typed = split.select(*keep, _LINE, _TOKENS, *[tk.fast_value(tokens, f).alias(n) for f, n in zip(S.FIELDS, names)])
+    # The checks read the projected value columns: inside a short-circuit
+    # chain a repeated cast would not be shared and would run again.
+    fast_ok = F.coalesce(F.col(_LINE).rlike(tk.LINE_FORM), F.lit(False))
+    for f, n in zip(S.FIELDS, names):
+        if f.kind != S.STRING:
+            fast_ok = fast_ok & F.col(n).isNotNull()
+    return typed, names, fast_ok
+
+
+def well_formed(lines: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """The typed fields of the well-formed lines only: no reasons are worked out. Copies are not removed here."""
+    typed, names, ok = _typed_lines(lines, keep)
+    fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, names)]
+    return typed.select(*keep, F.inline(F.array(F.struct(*fields, ok.alias("__ok"))))).where("__ok").drop("__ok")
+
+
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")) -> DataFrame:
     """Every input row with its 47 typed fields and `reason` (NULL when well-formed).
 
@@ -50,16 +72,8 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")
     separate small methods); the final one-element `inline` keeps the
     optimizer from copying the parse into later filters.
     """
-    split = lines.select(*keep, F.col("value").alias(_LINE), tk.split_line("value").alias(_TOKENS))
+    typed, names, fast_ok = _typed_lines(lines, keep)
     tokens = F.col(_TOKENS)
-    names = [f"{_VALUE}{i}" for i in range(len(S.FIELDS))]
-    typed = split.select(*keep, _LINE, _TOKENS, *[tk.fast_value(tokens, f).alias(n) for f, n in zip(S.FIELDS, names)])
-    # The checks read the projected value columns: inside a short-circuit
-    # chain a repeated cast would not be shared and would run again.
-    fast_ok = F.coalesce(F.col(_LINE).rlike(tk.LINE_FORM), F.lit(False))
-    for f, n in zip(S.FIELDS, names):
-        if f.kind != S.STRING:
-            fast_ok = fast_ok & F.col(n).isNotNull()
     checks = [(f, tk.field_form_ok(tokens, f, F.col(n))) for f, n in zip(S.FIELDS, names)]
     reason = F.when(fast_ok, F.lit(None).cast("string")).otherwise(
         F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
@@ -99,8 +113,9 @@ def parse_messages(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """record_id, the value as received and the first problem, for every record that does not parse."""
-    parsed = parse_lines(records(lines), keep=("record_id", "value"))
-    return parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON)
+    parsed = parse_lines(spread(lines.select("record_id", "value")), keep=("record_id", "value"))
+    # copies are removed last: only the few rejects are shuffled
+    return parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON).distinct()
 
 
 def failure_lines(lines: DataFrame) -> DataFrame:
@@ -119,10 +134,10 @@ def raw_feature_vectors(lines: DataFrame, feature_tokens: tuple[int, ...] = S.FE
     ok = F.lit(True)
     for _, good in reads:
         ok = ok & F.coalesce(good, F.lit(False))
-    vectors = records(lines).select(
+    vectors = spread(lines.select("record_id", "value")).select(
         "record_id", F.inline(F.array(F.struct(F.array(*[v for v, _ in reads]).alias("features"), ok.alias("ok"))))
     )
-    return vectors.where("ok").select("record_id", "features")
+    return vectors.where("ok").select("record_id", "features").distinct()
 
 
 def line_flags(lines: DataFrame) -> DataFrame:

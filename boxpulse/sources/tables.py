@@ -61,7 +61,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
        .partitionBy(*partition_by).parquet(path))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType | None = None,
+                  partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace a table's content with `df`, staging first when `df` may read the table.
 
     The new rows are written to a staging copy under the checkpoint folder and
@@ -73,7 +74,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.Struc
     staged = spark.read.parquet(staging)
     if schema is not None:
         staged = staged.to(schema)
-    staged.write.mode("overwrite").parquet(path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 

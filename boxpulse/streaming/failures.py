@@ -8,13 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from boxpulse.functions.tokens import is_failure_line
-from boxpulse.operators.parse import REASON, parse_lines
-from boxpulse.sources.tables import overwrite_partitions
+from boxpulse.operators.parse import well_formed
 from boxpulse.streaming import state
 from boxpulse.streaming.sources import unique_records
 
-BATCH = "batch_id"
-
 FAILURE_TOTALS_SCHEMA = T.StructType([
     T.StructField("mac", T.StringType()),
     T.StructField("failures", T.LongType()),
@@ -22,34 +19,33 @@ FAILURE_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _sink_batch(batch: DataFrame, epoch: int, checkpoint: str, feed: str, counts: str, kafka_servers: str | None,
-                topic: str) -> None:
+def _sink_batch(batch: DataFrame, epoch: int, numbers: state.BatchNumbers, run: str, feed: str, counts: str,
+                kafka_servers: str | None, topic: str) -> None:
     failures = batch.where(is_failure_line("value")).select("record_id", "value").persist()
     try:
         published = failures.count()
         if published == 0:
             return
-        batch_id = state.batch_number(batch.sparkSession, checkpoint, epoch)
-        overwrite_partitions(failures.withColumn(BATCH, F.lit(batch_id).cast("long")), feed, (BATCH,))
+        number = numbers.of(batch.sparkSession, epoch)
+        state.write_batch(failures, feed, run, number)
         if kafka_servers:
             (failures.select("value").write.format("kafka")
              .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
-        spark = batch.sparkSession
-        overwrite_partitions(spark.createDataFrame([(int(batch_id), published)], "batch_id bigint, published bigint"),
-                             counts, (BATCH,))
+        state.write_batch(batch.sparkSession.createDataFrame([(published,)], "published bigint").coalesce(1), counts, run, number)
     finally:
         failures.unpersist()
 
 
 def start_failure_sink(records: DataFrame, feed: str, counts: str, checkpoint: str, trigger: dict | None = None,
-                       kafka_servers: str | None = None, topic: str = "StbFailure", dedup_delay: str = "1 hour") -> StreamingQuery:
+                       kafka_servers: str | None = None, topic: str = "StbFailure", dedup_delay: str = "7 days") -> StreamingQuery:
     """Publish failure lines unchanged and without key, whether or not they parse.
 
     The feed table holds (record_id, value) per batch; `counts` records how
     many lines each batch published.
     """
+    numbers, run = state.BatchNumbers(checkpoint), state.run_name(checkpoint)
     return (unique_records(records, dedup_delay).writeStream
-            .foreachBatch(lambda df, epoch: _sink_batch(df, epoch, checkpoint, feed, counts, kafka_servers, topic))
+            .foreachBatch(lambda df, epoch: _sink_batch(df, epoch, numbers, run, feed, counts, kafka_servers, topic))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "2 seconds"}))
             .start())
@@ -57,24 +53,26 @@ def start_failure_sink(records: DataFrame, feed: str, counts: str, checkpoint: s
 
 def failure_device_batch(batch: DataFrame) -> DataFrame:
     """Per mac in one batch: well-formed failure records and their latest receive time."""
-    parsed = parse_lines(batch.where(is_failure_line("value")), keep=("record_id", "received_at"))
-    good = parsed.where(F.col(REASON).isNull())
+    good = well_formed(batch.where(is_failure_line("value")), keep=("record_id", "received_at"))
     return good.groupBy("mac").agg(F.count(F.lit(1)).alias("failures"), F.max("received_at").alias("last_received"))
 
 
 def start_failure_device_counts(records: DataFrame, totals: str, checkpoint: str, trigger: dict | None = None,
-                                dedup_delay: str = "1 hour") -> StreamingQuery:
+                                dedup_delay: str = "7 days") -> StreamingQuery:
     """Keep (mac, failures, last_received) current after every batch.
 
-    Each batch adds its per-device counts to the newest totals version and
-    writes the next version, keyed by the batch id, so a replay is harmless.
+    Each batch writes only its own per-device counts; reading adds them up, and
+    `state.fold` merges old ones. A replayed batch rewrites its own counts.
     """
+    numbers, name = state.BatchNumbers(checkpoint), state.run_name(checkpoint)
+
     def run(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        version = state.batch_number(batch.sparkSession, checkpoint, epoch)
-        state.upsert_totals(batch.sparkSession, totals, FAILURE_TOTALS_SCHEMA, failure_device_batch(batch), version,
-                            keys=["mac"], sums=["failures"], maxima=("last_received",))
+        failures = failure_device_batch(batch).persist()
+        try:
+            if not failures.isEmpty():
+                state.write_batch(failures, totals, name, numbers.of(batch.sparkSession, epoch))
+        finally:
+            failures.unpersist()
 
     return (unique_records(records, dedup_delay).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
@@ -83,4 +81,4 @@ def start_failure_device_counts(records: DataFrame, totals: str, checkpoint: str
 
 
 def read_failure_totals(spark: SparkSession, totals: str) -> DataFrame:
-    return state.current(spark, totals, FAILURE_TOTALS_SCHEMA)
+    return state.current(spark, totals, FAILURE_TOTALS_SCHEMA, ["mac"], ("last_received",))

@@ -4,9 +4,10 @@ Per micro-batch (after copies are removed): failure lines go unchanged and
 without key to the failure feed, well-formed lines are parsed and appended to
 the nested message table, malformed lines go to the rejects table with the
 reason, and the batch's counts go to the monitoring table. Non-empty batches
-are numbered 0, 1, 2, ... (see `state.batch_number`); outputs are partitioned
-by that number and overwritten per batch, so a replay after a restart leaves
-them as they were. Empty batches write nothing.
+are numbered 0, 1, 2, ... (see `state.BatchNumbers`); outputs are partitioned
+by the checkpoint's run name and that number and overwritten per batch, so a
+replay after a restart leaves them as they were, and several checkpoints can
+load into the same tables. Empty batches write nothing.
 
 The same job loads a folder once as a batch: the file source remembers the
 files it has read, so running the load again appends nothing.
@@ -24,16 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 from boxpulse import schema as S
 from boxpulse.functions.tokens import is_failure_line
 from boxpulse.operators.parse import REASON, parse_lines
-from boxpulse.sources.tables import flat_messages, nest_messages, overwrite_partitions
+from boxpulse.sources.tables import flat_messages, nest_messages
 from boxpulse.streaming import state
 from boxpulse.streaming.sources import record_stream, unique_records
 
-BATCH = "batch_id"
+# Numbers a non-empty batch, given its records.
+Numbering = Callable[[DataFrame], int]
 
 
 @dataclass(frozen=True)
 class IngestTargets:
-    """Where the ingest job writes. Each table is partitioned by batch_id."""
+    """Where the ingest job writes. Each table is partitioned by run and batch_id."""
 
     messages: str          # record_id + the three message structs
     rejects: str           # record_id, value, reason
@@ -43,15 +45,15 @@ class IngestTargets:
     failure_topic: str = "StbFailure"
 
 
-def publish_failures(failures: DataFrame, targets: IngestTargets, batch_id: int) -> None:
+def publish_failures(failures: DataFrame, targets: IngestTargets, run: str, number: int) -> None:
     """Write failure lines unchanged to the feed table and, when configured, to Kafka without key."""
-    overwrite_partitions(failures.select("record_id", "value", F.lit(batch_id).cast("long").alias(BATCH)), targets.failures, (BATCH,))
+    state.write_batch(failures.select("record_id", "value"), targets.failures, run, number)
     if targets.kafka_servers:
         (failures.select("value").write.format("kafka")
          .option("kafka.bootstrap.servers", targets.kafka_servers).option("topic", targets.failure_topic).save())
 
 
-def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int], targets: IngestTargets) -> int | None:
+def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int], targets: IngestTargets, run: str = "load") -> int | None:
     """Process one de-duplicated micro-batch of raw records; returns its number, or None when empty.
 
     `batch_id` may be a callable that is asked for the number only once the
@@ -68,30 +70,33 @@ def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int], targets: I
         if counts["received"] == 0:
             return None
         number = batch_id() if callable(batch_id) else int(batch_id)
-        bid = F.lit(number).cast("long").alias(BATCH)
-        publish_failures(parsed.where("failure"), targets, number)
+        publish_failures(parsed.where("failure"), targets, run, number)
         good = parsed.where(F.col(REASON).isNull())
-        overwrite_partitions(nest_messages(good, keep=("record_id",)).select("*", bid), targets.messages, (BATCH,))
-        bad = parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON, bid)
-        overwrite_partitions(bad, targets.rejects, (BATCH,))
+        state.write_batch(nest_messages(good, keep=("record_id",)), targets.messages, run, number)
+        bad = parsed.where(F.col(REASON).isNotNull()).select("record_id", "value", REASON)
+        state.write_batch(bad, targets.rejects, run, number)
         metrics = batch.sparkSession.createDataFrame(
-            [(number, counts["received"], counts["failures"], counts["stored"], counts["received"] - counts["stored"])],
-            "batch_id bigint, received bigint, failures bigint, stored bigint, rejected bigint")
-        overwrite_partitions(metrics, targets.metrics, (BATCH,))
+            [(counts["received"], counts["failures"], counts["stored"], counts["received"] - counts["stored"])],
+            "received bigint, failures bigint, stored bigint, rejected bigint")
+        state.write_batch(metrics.coalesce(1), targets.metrics, run, number)
         return number
     finally:
         parsed.unpersist()
 
 
 def start_ingest(records: DataFrame, targets: IngestTargets, checkpoint: str, trigger: dict | None = None,
-                 dedup_delay: str = "1 hour", query_name: str | None = None) -> StreamingQuery:
+                 dedup_delay: str = "7 days", query_name: str | None = None, numbering: Numbering | None = None) -> StreamingQuery:
     """Start the ingest job on a stream of raw records.
 
     `trigger` is passed to `DataStreamWriter.trigger`, e.g. {"processingTime": "2 seconds"}
     for a live feed or {"availableNow": True} to drain what is there and stop.
+    `numbering` replaces the running batch numbers, e.g. by the day that a batch holds.
     """
+    numbers, name = state.BatchNumbers(checkpoint), state.run_name(checkpoint)
+
     def run(batch: DataFrame, epoch: int) -> None:
-        ingest_batch(batch, lambda: state.batch_number(batch.sparkSession, checkpoint, epoch), targets)
+        number = (lambda: numbering(batch)) if numbering else (lambda: numbers.of(batch.sparkSession, epoch))
+        ingest_batch(batch, number, targets, name)
 
     writer = (unique_records(records, dedup_delay).writeStream
               .foreachBatch(run)
@@ -120,7 +125,7 @@ def read_messages(spark: SparkSession, targets: IngestTargets) -> DataFrame:
 
 def read_metrics(spark: SparkSession, targets: IngestTargets) -> DataFrame:
     return spark.read.parquet(targets.metrics).select(
-        F.col(BATCH).cast("long"), "received", "failures", "stored", "rejected")
+        F.col(state.BATCH).cast("long"), "received", "failures", "stored", "rejected")
 
 
 MESSAGE_COLUMNS = ("record_id",) + S.FIELD_NAMES

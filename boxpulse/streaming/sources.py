@@ -38,10 +38,13 @@ def kafka_record_stream(spark: SparkSession, servers: str, topic: str, starting_
     )
 
 
-def unique_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies (same record_id) that arrive within `delay` of the first.
+def unique_records(records: DataFrame, delay: str = "7 days") -> DataFrame:
+    """Drop redelivered copies (same record_id) that are read within `delay` of the first.
 
-    The state holds one key per record id and is purged as the watermark on
-    received_at passes, so it stays bounded on an endless stream.
+    The delay counts from when the job reads a record, not from received_at: a
+    record is never late, in whatever order files or partitions arrive. The
+    state holds one key per record id and forgets it after the delay.
     """
-    return records.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["record_id"])
+    clock = "__read_at"
+    return (records.withColumn(clock, F.current_timestamp()).withWatermark(clock, delay)
+            .dropDuplicatesWithinWatermark(["record_id"]).drop(clock))

@@ -1,85 +1,92 @@
-"""Versioned tables for state that a stream keeps current.
+"""Batch numbers and running totals that survive restarts and replays.
 
-Version v of a table is the partition `version=v`. A batch reads the newest
-version below its own and rewrites its own version with dynamic partition
-overwrite, so replaying a batch after a failure gives the same content and
-never adds twice.
+Every checkpoint is a run of its own. What a run's batch writes lies in the
+partition (run, batch_id): a replayed batch rewrites only itself, and another
+checkpoint writing to the same table never touches it.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxpulse.sources.tables import empty_frame, overwrite_partitions, read_if_exists
-
-VERSION = "version"
-
-
-def _with_version(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-
+from boxpulse.sources.tables import overwrite_partitions, read_if_exists, replace_table
 
-def newest_version(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> int | None:
-    table = read_if_exists(spark, path, _with_version(schema))
-    if below is not None:
-        table = table.where(F.col(VERSION) < below)
-    row = table.agg(F.max(VERSION).alias("v")).first()
-    return None if row["v"] is None else int(row["v"])
+RUN = "run"
+BATCH = "batch_id"
+FOLDED = "folded"
 
+BATCH_LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("seq", T.LongType())])
 
-def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int | None) -> DataFrame:
-    if version is None:
-        return empty_frame(spark, schema)
-    return spark.read.schema(_with_version(schema)).parquet(path).where(F.col(VERSION) == version).select(*schema.fieldNames())
 
+def run_name(checkpoint: str) -> str:
+    """A short name for a checkpoint folder, the same after every restart."""
+    return "r" + sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    overwrite_partitions(df.withColumn(VERSION, F.lit(int(version)).cast("long")), path, (VERSION,))
 
+def write_batch(df: DataFrame, path: str, run: str, number: int) -> None:
+    """Write one batch's rows to their own partition, replacing an earlier attempt."""
+    overwrite_partitions(df.withColumns({RUN: F.lit(run), BATCH: F.lit(int(number)).cast("long")}), path, (RUN, BATCH))
 
-def merge_totals(previous: DataFrame, batch: DataFrame, keys: list[str], sums: list[str], maxima: tuple[str, ...] = ()) -> DataFrame:
-    """Running totals after a batch: per key, sums added and maxima kept."""
-    aggs = [F.sum(c).cast("long").alias(c) for c in sums] + [F.max(c).alias(c) for c in maxima]
-    return previous.unionByName(batch).groupBy(*keys).agg(*aggs)
 
+def _totals_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    parts = [T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
+    return read_if_exists(spark, path, T.StructType([*schema.fields, *parts]))
 
-def upsert_totals(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame, version: int,
-                  keys: list[str], sums: list[str], maxima: tuple[str, ...] = ()) -> None:
-    """Write version `version` = newest older version plus the batch."""
-    previous = read_version(spark, path, schema, newest_version(spark, path, schema, below=version))
-    write_version(merge_totals(previous, batch.select(*schema.fieldNames()), keys, sums, maxima), path, version)
 
+def _merge(rows: DataFrame, schema: T.StructType, keys: list[str], maxima: tuple[str, ...]) -> DataFrame:
+    aggs = [(F.max(c) if c in maxima else F.sum(c).cast("long")).alias(c) for c in schema.fieldNames() if c not in keys]
+    return rows.groupBy(*keys).agg(*aggs).select(*schema.fieldNames())
 
-def current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a versioned table."""
-    return read_version(spark, path, schema, newest_version(spark, path, schema))
 
+def current(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], maxima: tuple[str, ...] = ()) -> DataFrame:
+    """Running totals: per key, the batches' counts added up and `maxima` kept."""
+    return _merge(_totals_table(spark, path, schema), schema, keys, maxima)
 
-BATCH_LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("seq", T.LongType())])
 
+def fold(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], maxima: tuple[str, ...] = ()) -> None:
+    """Merge the totals of all but each run's newest batch into one partition.
 
-def batch_log_path(checkpoint: str) -> str:
-    return checkpoint.rstrip("/") + ".batches"
+    Run it now and then while no stream writes to the table. The newest batch
+    stays apart, because a restart may replay it.
+    """
+    rows = _totals_table(spark, path, schema)
+    newest = rows.where(F.col(RUN) != FOLDED).groupBy(RUN).agg(F.max(BATCH).alias("newest"))
+    marked = rows.join(F.broadcast(newest), RUN, "left")
+    last = F.coalesce(F.col(BATCH) == F.col("newest"), F.lit(False))
+    folded = _merge(marked.where(~last), schema, keys, maxima).withColumns({RUN: F.lit(FOLDED), BATCH: F.lit(0).cast("long")})
+    replace_table(spark, folded.unionByName(marked.where(last).drop("newest")), path, partition_by=(RUN, BATCH))
 
 
-def batch_number(spark: SparkSession, checkpoint: str, epoch: int) -> int:
-    """Number of a non-empty micro-batch: 0, 1, 2, ... across restarts of one checkpoint.
+class BatchNumbers:
+    """Numbers of non-empty micro-batches: 0, 1, 2, ... across restarts of one checkpoint.
 
     Streaming epoch ids also count batches without data (a run started with
     availableNow ends with one), so they shift across restarts. The log next
     to the checkpoint records epoch -> number; a replayed epoch gets back the
     number it had, so its outputs are rewritten in place. The entry is written
-    before any output, so a failure after it cannot renumber the batch.
+    before any output, so a failure after it cannot renumber the batch. The
+    log is read once per start.
     """
-    path = batch_log_path(checkpoint)
-    log = read_if_exists(spark, path, BATCH_LOG_SCHEMA)
-    row = log.agg(F.max(F.when(F.col("epoch") == int(epoch), F.col("seq"))).alias("found"),
-                  F.max("seq").alias("last")).first()
-    if row["found"] is not None:
-        return int(row["found"])
-    seq = 0 if row["last"] is None else int(row["last"]) + 1
-    entry = spark.createDataFrame([(int(epoch), seq)], BATCH_LOG_SCHEMA)
-    overwrite_partitions(entry.coalesce(1), path, ("epoch",))
-    return seq
+
+    def __init__(self, checkpoint: str):
+        self.path = checkpoint.rstrip("/") + ".batches"
+        self.known: dict[int, int] | None = None
+        self.next = 0
+
+    def of(self, spark: SparkSession, epoch: int) -> int:
+        if self.known is None:
+            log = read_if_exists(spark, self.path, BATCH_LOG_SCHEMA)
+            # only the newest epochs can be replayed
+            rows = log.orderBy(F.desc("epoch")).limit(100).collect()
+            self.known = {r["epoch"]: r["seq"] for r in rows}
+            self.next = max(self.known.values(), default=-1) + 1
+        if epoch not in self.known:
+            entry = spark.createDataFrame([(int(epoch), self.next)], BATCH_LOG_SCHEMA)
+            overwrite_partitions(entry.coalesce(1), self.path, ("epoch",))
+            self.known = {epoch: self.next}
+            self.next += 1
+        return self.known[epoch]

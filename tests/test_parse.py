@@ -151,3 +151,10 @@ def test_parse_and_rejects_cover_every_record_once(spark):
     good = {r["record_id"] for r in P.parse_messages(df).collect()}
     bad = {r["record_id"] for r in P.rejected_lines(df).collect()}
     assert good.isdisjoint(bad) and good | bad == set(range(len(values)))
+
+
+def test_a_very_long_line_is_parsed_like_any_other(spark):
+    tail = " extra" * 20_000
+    lines = lines_frame(spark, [GOOD + tail, with_token(GOOD, 50, "oops") + tail])
+    assert [r["record_id"] for r in P.parse_messages(lines).collect()] == [0]
+    assert [r["record_id"] for r in P.rejected_lines(lines).collect()] == [1]

@@ -148,7 +148,7 @@ def test_stream_kmeans_restart_matches_one_run(spark, day_files, tmp_path):
         final = sorted(K.newest_complete_model(spark.read.schema(S.MODEL_SCHEMA).parquet(targets.model), 5).collect(),
                        key=lambda r: r["cluster"])
         counts = sorted(tuple(r) for r in spark.read.parquet(targets.counts).select("batch_id", "mac", "cluster", "count").collect())
-        totals = sorted(tuple(r) for r in state.current(spark, targets.totals, S.CLUSTER_COUNT_SCHEMA).collect())
+        totals = sorted(tuple(r) for r in SK.cluster_totals(spark, targets.totals).collect())
         results.append((final, counts, totals))
     (one, one_counts, one_totals), (two, two_counts, two_totals) = results
     assert [r["batch_id"] for r in one] == [r["batch_id"] for r in two] == [len(files)] * 5
@@ -185,3 +185,51 @@ def test_stream_kmeans_cold_start_writes_above_a_cut_short_version(spark, tmp_pa
     seeded = K.newest_complete_model(spark.read.schema(S.MODEL_SCHEMA).parquet(model), 5).collect()
     assert sorted(r["cluster"] for r in seeded) == [1, 2, 3, 4, 5] and {r["batch_id"] for r in seeded} == {4}
     assert SK.start_version(spark, model, str(tmp_path / "ckpt"), k=5) == 4
+
+
+def test_late_files_copies_and_second_checkpoints_lose_nothing(spark, day_files, tmp_path):
+    """The newest day first, then an older one, then a copy of the first file; the rest under another checkpoint."""
+    lines, files = day_files
+    targets = targets_in(str(tmp_path / "out"))
+    landing, other, ckpt = str(tmp_path / "in"), str(tmp_path / "other"), str(tmp_path / "ckpt")
+    order = [files[5], files[1], files[5]]
+    os.makedirs(landing)
+    for i, (_, f) in enumerate(order):
+        shutil.copy(f, f"{landing}/{i}.parquet")
+        IJ.load_folder(spark, landing, targets, ckpt)
+    os.makedirs(other)
+    for i, (_, f) in enumerate(files):
+        if i not in (1, 5):
+            shutil.copy(f, f"{other}/{i}.parquet")
+    IJ.load_folder(spark, other, targets, str(tmp_path / "ckpt2"))
+    stored = IJ.read_messages(spark, targets).select("record_id")
+    whole = P.parse_messages(lines).select("record_id")
+    # a copy under another checkpoint is that loader's own record
+    assert {r[0] for r in stored.collect()} == {r[0] for r in whole.collect()}
+    first = spark.read.parquet(files[1][1], files[5][1])
+    own = spark.read.parquet(targets.messages).where(F.col(state.RUN) == state.run_name(ckpt))
+    assert own.count() == P.parse_messages(first).count()
+
+
+def test_totals_survive_replays_second_runs_and_folding(spark, tmp_path):
+    path, keys = str(tmp_path / "totals"), ["mac", "cluster"]
+    batch = spark.createDataFrame([("a", 1, 2), ("b", 1, 1)], S.CLUSTER_COUNT_SCHEMA)
+    for run, number in (("one", 0), ("one", 1), ("one", 1), ("two", 0)):
+        state.write_batch(batch, path, run, number)
+    expected = [("a", 1, 6), ("b", 1, 3)]
+    read = lambda: sorted(tuple(r) for r in state.current(spark, path, S.CLUSTER_COUNT_SCHEMA, keys).collect())
+    assert read() == expected
+    state.fold(spark, path, S.CLUSTER_COUNT_SCHEMA, keys)
+    assert read() == expected
+    state.write_batch(batch, path, "one", 1)  # the newest batch may still be replayed
+    assert read() == expected
+
+
+def test_batches_can_be_numbered_by_their_records(spark, day_files, tmp_path):
+    _, files = day_files
+    landing, targets = str(tmp_path / "in"), targets_in(str(tmp_path / "out"))
+    feed([files[0], files[2]], landing, 2)
+    day = lambda batch: batch.agg(F.floor(F.unix_seconds(F.min("received_at")) / 86400)).first()[0] - FIRST_DAY
+    drain(IJ.start_ingest(record_stream(spark, landing, max_files_per_trigger=1), targets, str(tmp_path / "ckpt"),
+                          trigger={"availableNow": True}, numbering=day))
+    assert sorted(r["batch_id"] for r in IJ.read_metrics(spark, targets).collect()) == [files[0][0], files[2][0]]
