@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from boxpulse import schema as S
 from boxpulse.functions.distance import feature_array, nearest_cluster, squared_distances
+from boxpulse.operators.membership import attribute_pairs
 
 Centers = list[list[float]]
 
@@ -117,6 +119,26 @@ def device_main_cluster(assigned: DataFrame) -> DataFrame:
     )
 
 
+def cluster_attribute_profile(assigned: DataFrame, columns: tuple[str, ...] = S.CATEGORY_FIELDS) -> DataFrame:
+    """How over-represented each attribute value is among a cluster's reports.
+
+    `assigned` holds cluster and the attribute columns, one row per report;
+    NULL values are left out of a column's shares. lift is the value's share in
+    the cluster over its share in all clusters. The windows run over the
+    counts, a row per cluster and value, not over the reports.
+    """
+    counts = attribute_pairs(assigned, columns, keep=("cluster",)).groupBy("cluster", "columnName", "value").agg(
+        F.count(F.lit(1)).alias("count"))
+
+    def total(*keys: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("columnName", *keys))
+
+    shares = counts.select("cluster", "columnName", "value", "count",
+                           (F.col("count") / total("cluster")).alias("cluster_share"),
+                           (total("value") / total()).alias("overall_share"))
+    return shares.withColumn("lift", F.col("cluster_share") / F.col("overall_share"))
+
+
 def cumulative_cluster_counts(counts: DataFrame) -> DataFrame:
     """Running totals per (mac, cluster) over stored per-batch counts; identical rows each count."""
     return counts.groupBy("mac", "cluster").agg(F.sum("count").cast("long").alias("count"))

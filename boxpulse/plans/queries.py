@@ -8,6 +8,8 @@ they wrote). These are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,13 @@ from boxpulse.operators import parse as P
 from boxpulse.operators import profile as R
 from boxpulse.operators import refine as RF
 from boxpulse.operators import stream_update as U
+from boxpulse.operators.forecast import failure_forecast
 from boxpulse.plans.kmeans import kmeans_training as train_kmeans
 from boxpulse.plans.kmeans import read_users
 from boxpulse.plans.refine import refine_memberships
 from boxpulse.plans.report import write_statistics_report
 from boxpulse.session import scratch_path
-from boxpulse.sources.tables import append_table, flat_messages, nest_messages, read_if_exists, read_table
+from boxpulse.sources.tables import append_named_table, append_table, flat_messages, nest_messages, read_if_exists, read_table
 
 STREAM_K = 5          # clusters of the stored streaming model
 MEMBERSHIP_K = 4      # clusters of the stored membership tables
@@ -105,6 +108,12 @@ def message_append(spark: SparkSession, folder: str, table: str | None = None) -
     return flat_messages(spark.read.schema(S.MESSAGE_SCHEMA).parquet(*written))
 
 
+def named_table_append(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Parse the raw lines, append them to a message table known to the catalog by name, and read it all back."""
+    append_named_table(nest_messages(P.parse_messages(lines(spark, folder))), table)
+    return flat_messages(spark.table(table))
+
+
 def _table_files(spark: SparkSession, table: str) -> list[str]:
     """Data files of a table (file listing only; no data is read)."""
     return read_if_exists(spark, table, S.MESSAGE_SCHEMA).inputFiles()
@@ -168,6 +177,11 @@ def device_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.device_failure_trend(messages(spark, folder))
 
 
+def device_failure_forecast(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2026, 10, 8)) -> DataFrame:
+    """Each device's chance of a playback failure in the week from `cut` (UTC), from its earlier reports."""
+    return failure_forecast(messages(spark, folder), cut)
+
+
 def distinct_devices(spark: SparkSession, folder: str) -> DataFrame:
     return R.distinct_devices(messages(spark, folder))
 
@@ -279,6 +293,12 @@ def device_main_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return K.device_main_cluster(assigned)
 
 
+def cluster_attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which attribute values are over-represented among the reports of each stored cluster."""
+    vectors = K.feature_vectors(messages(spark, folder), keep=S.CATEGORY_FIELDS)
+    return K.cluster_attribute_profile(K.assign(vectors, stored_centers(spark, folder), keep=S.CATEGORY_FIELDS))
+
+
 def cumulative_cluster_counts(spark: SparkSession, folder: str) -> DataFrame:
     return K.cumulative_cluster_counts(read_table(spark, folder, "cluster_counts"))
 

@@ -1,12 +1,15 @@
 """Stored tables: reading, flattening and nesting messages, and safe writes.
 
-Tables are Parquet folders addressed by path. Appends add files; a replace is
+Tables are Parquet folders addressed by path, or tables known to the catalog
+by name. Appends add files; a replace is
 staged through a copy when the new content is computed from the table itself,
 because a Parquet table cannot be overwritten while it is being read.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +58,11 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     writer.parquet(path)
 
 
+def append_named_table(df: DataFrame, name: str) -> None:
+    """Append rows, matched by column name, to a catalog table; it is created on first write."""
+    df.write.mode("append").format("parquet").saveAsTable(name)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace only the partitions present in `df`: a replayed batch rewrites itself."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -62,18 +70,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType | None = None,
-                  partition_by: tuple[str, ...] = ()) -> DataFrame:
+                  partition_by: tuple[str, ...] = (), rows_per_file: int | None = None) -> DataFrame:
     """Replace a table's content with `df`, staging first when `df` may read the table.
 
     The new rows are written to a staging copy under the checkpoint folder and
     then copied over the table, so the table is never overwritten while a scan
-    of it is still running. Returns the staged rows.
+    of it is still running, and the staged copy stays should copying fail.
+    With `rows_per_file`, small files are merged to about that size. Returns the
+    new content.
     """
     staging = scratch_path(spark, "staging")
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     if schema is not None:
         staged = staged.to(schema)
+    if rows_per_file:
+        staged = staged.coalesce(max(1, ceil(staged.count() / rows_per_file)))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
