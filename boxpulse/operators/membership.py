@@ -138,9 +138,13 @@ def joint_weights(q: DataFrame, j: DataFrame) -> DataFrame:
 
 
 def marginal_weights(q: DataFrame, j: DataFrame) -> DataFrame:
-    """Sum over clusters of Q x J per (mac, columnName, value) that share a cluster."""
+    """Sum over clusters of Q x J per (mac, columnName, value) that share a cluster.
+
+    Q is laid out by device before the join, so the products of a device are
+    added up where they arise and never shuffled.
+    """
     jj = j.select("cluster", "columnName", "value", F.col("pvod").alias("jpvod"))
-    h = join_small(q.select("mac", "cluster", "pvod"), jj, ["cluster"], "inner")
+    h = join_small(q.select("mac", "cluster", "pvod").repartition("mac"), jj, ["cluster"], "inner")
     prod = (F.col("pvod") * F.col("jpvod")).cast("decimal(23,20)")
     return h.groupBy("mac", "columnName", "value").agg(F.sum(prod).cast("decimal(33,20)").alias("weight"))
 

@@ -81,13 +81,22 @@ def drop_invalid_devices(spark: SparkSession, table: str) -> DataFrame:
     return replace_table(spark, M.valid_device_rows(q), table, S.DEVICE_MEMBERSHIP_SCHEMA)
 
 
+def added_memberships(devices: DataFrame, attributes: DataFrame) -> DataFrame:
+    """New rows of both tables as one: kind device (columnName, value NULL) and kind attribute (mac NULL)."""
+    null = F.lit(None).cast("string")
+    return devices.select(
+        F.lit("device").alias("kind"), "mac", null.alias("columnName"), null.alias("value"), "cluster", "pvod"
+    ).unionByName(attributes.select(
+        F.lit("attribute").alias("kind"), null.alias("mac"), "columnName", "value", "cluster", "pvod"
+    ))
+
+
 def membership_refresh(spark: SparkSession, messages: DataFrame, device_table: str, attribute_table: str,
                        k: int = 4, seed: int = 42, columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS,
                        snapshot: str | None = None) -> DataFrame:
     """Snapshot the whole message table, then extend both membership tables.
 
-    Returns the rows added by this run: kind device (columnName, value NULL)
-    and kind attribute (mac NULL).
+    Returns the rows added by this run, see `added_memberships`.
     """
     from boxpulse.sources.tables import flat_messages
 
@@ -96,9 +105,4 @@ def membership_refresh(spark: SparkSession, messages: DataFrame, device_table: s
     flat = flat_messages(spark.read.parquet(snapshot))
     devices = extend_device_memberships(spark, flat, device_table, k, seed)
     attributes = extend_attribute_memberships(spark, flat, attribute_table, columns, k, seed)
-    null = F.lit(None).cast("string")
-    return devices.select(
-        F.lit("device").alias("kind"), "mac", null.alias("columnName"), null.alias("value"), "cluster", "pvod"
-    ).unionByName(attributes.select(
-        F.lit("attribute").alias("kind"), null.alias("mac"), "columnName", "value", "cluster", "pvod"
-    ))
+    return added_memberships(devices, attributes)

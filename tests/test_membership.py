@@ -84,7 +84,7 @@ def test_joint_weights_salted_path_matches_broadcast_path(spark):
     j = j_frame(spark, [(c, "msgType", f"v{v}", 0.25) for v in range(5) for c in (1, 2, 3, 4)])
     jj = j.select("cluster", "columnName", "value", F.col("pvod").alias("jp"))
     broadcast = sorted(join_small(q, jj, ["cluster"], "left").collect())
-    salted = sorted(join_small(q, jj, ["cluster"], "left", max_rows=0, salt_buckets=7).collect())
+    salted = sorted(join_small(q, jj, ["cluster"], "left", max_bytes=0, salt_buckets=7).collect())
     assert broadcast == salted and len(salted) == 50 * 4 * 5
 
 

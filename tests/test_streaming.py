@@ -16,7 +16,9 @@ from boxpulse.operators import parse as P
 from boxpulse.streaming import failures as FJ
 from boxpulse.streaming import ingest as IJ
 from boxpulse.streaming import kmeans as SK
+from boxpulse.streaming import membership as SM
 from boxpulse.streaming import state
+from boxpulse.streaming import windows as SW
 from boxpulse.streaming.sources import record_stream
 
 from tests.helpers import assert_same_rows, data_dir
@@ -233,3 +235,35 @@ def test_batches_can_be_numbered_by_their_records(spark, day_files, tmp_path):
     drain(IJ.start_ingest(record_stream(spark, landing, max_files_per_trigger=1), targets, str(tmp_path / "ckpt"),
                           trigger={"availableNow": True}, numbering=day))
     assert sorted(r["batch_id"] for r in IJ.read_metrics(spark, targets).collect()) == [files[0][0], files[2][0]]
+
+
+def test_failure_windows_survive_a_restart_and_count_devices_once(spark, day_files, tmp_path):
+    lines, files = day_files
+    landing, ckpt, table = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "windows")
+    for upto in (len(files) // 2, len(files)):
+        feed(files, landing, upto)
+        drain(SW.start_failure_windows(record_stream(spark, landing, max_files_per_trigger=4), table, ckpt,
+                                       trigger={"availableNow": True}))
+    hours = P.parse_messages(lines).withColumn("hour", F.date_trunc("hour", "mesDate"))
+    failing = F.when(F.col("bufUnderruns") > 0, F.col("mac"))
+    expected = []
+    for column in ("regionId", "streamAddr"):
+        expected += hours.groupBy("hour", F.lit(column), F.col(column).cast("string")).agg(
+            F.count(F.lit(1)), F.count(failing), F.count_distinct("mac"), F.count_distinct(failing)).collect()
+    assert_same_rows(SW.read_failure_windows(spark, table).collect(), expected)
+
+
+def test_stream_memberships_add_each_key_once_after_a_stop_between_writes(spark, day_files, tmp_path):
+    lines, _ = day_files
+    targets = SM.MembershipTargets(*[str(tmp_path / n) for n in ("devices", "attributes", "added")])
+    SM.extend_from_batch(lines, 0, targets, "run", seed=5)
+    whole = SM.read_added(spark, targets).collect()
+    devices = targets.stored_devices(spark).collect()
+    assert devices and len(whole) == len(devices) + targets.stored_attributes(spark).count()
+    # the job stopped after it logged the batch and appended only the devices
+    stopped = SM.MembershipTargets(targets.devices, str(tmp_path / "lacking"), targets.added)
+    SM.extend_from_batch(lines, 0, stopped, "run", seed=5)
+    assert_same_rows(stopped.stored_attributes(spark).collect(), targets.stored_attributes(spark).collect())
+    assert_same_rows(targets.stored_devices(spark).collect(), devices)
+    SM.extend_from_batch(lines, 1, targets, "run", seed=5)
+    assert_same_rows(SM.read_added(spark, targets).collect(), whole)
