@@ -50,6 +50,19 @@ def test_probabilities_after_a_context_add_up_to_one():
         assert (10 ** trie.score(after.astype("u8"))).sum() == pytest.approx(1)
 
 
+def test_scores_use_every_context_of_a_rich_corpus(spark):
+    rng = np.random.default_rng(9)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789,.;:  ", "u1")
+    docs = [(i, rng.choice(letters, 20_000).tobytes().decode()) for i in range(400)]
+    streams = {i: M.stream([*M.words(t.encode()), M.END]) for i, t in docs}
+    pairs, seen = M.count_pairs(iter([s for i, s in streams.items() if not M.is_held_out(i)]))
+    assert len(pairs) > 6_000_000
+    some = list(streams)[:20]
+    expected = M.Trie(pairs, seen).score_streams([streams[i] for i in some])
+    found = {r["doc_id"]: r["score"] for r in M.score_documents(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert [found[i] for i in some] == pytest.approx(expected.tolist(), rel=1e-5)
+
+
 def test_token_counts_equal_the_library_for_whole_and_chunked_texts():
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
     if not os.path.exists(path):
