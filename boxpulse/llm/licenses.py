@@ -1,13 +1,17 @@
 """Licence texts and notices in documents, by the Dice coefficient of word bigrams.
 
-Compared are the whole text, its paragraphs and its lines, normalised to
-lower-case words. A Dice coefficient of t needs numbers of bigrams within a
-factor of (2 - t) / t of each other, so most templates are ruled out by size.
+Compared are the whole text, its paragraphs and its lines, and runs of words
+wherever they begin and end, normalised to lower-case words. A Dice coefficient
+of t needs numbers of bigrams within a factor of (2 - t) / t of each other, so
+most templates are ruled out by size, and a text must have t / (2 - t) of a
+template's bigrams to contain it. The best run begins and ends where a row of
+template bigrams does: a further one only adds to the coefficient.
 """
 
 from __future__ import annotations
 
 import re
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +19,8 @@ from pyspark.sql import functions as F
 from boxpulse.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.85
+# Words of a run for each different bigram that it may have; licence texts repeat few.
+RUN_WORDS = 2
 
 
 def template_bigrams(text: str) -> list[str]:
@@ -24,10 +30,50 @@ def template_bigrams(text: str) -> list[str]:
 
 
 def bigrams(words: Column) -> Column:
-    """Distinct bigrams of an array of at least two words."""
-    pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(pairs)
+    """Bigrams of an array of at least two words."""
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+                      lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def find_runs(docs: DataFrame, templates: list[tuple[str, str]], min_dice: float) -> DataFrame:
+    """(doc_id, license, dice, n_passages) of runs of words; of runs that overlap, the one most like its template counts."""
+    ratio = (2 - min_dice) / min_dice
+    known = [(name, grams, ceil(len(grams) / ratio - 1e-9), int(RUN_WORDS * ratio * len(grams)))
+             for name, grams in ((name, template_bigrams(text)) for name, text in templates)]
+    every = sorted({gram for _, grams, _, _ in known for gram in grams})
+    lookup = docs.sparkSession.createDataFrame(known, "license string, template array<string>, need int, longest int")
+
+    clean = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
+    words = docs.filter("doc_id IS NOT NULL").select("doc_id", F.inline(F.array(F.struct(F.split(clean, " ").alias("words")))))
+    # generators compute the bigrams once for all that follows
+    grams = words.filter("size(words) > 1").select("doc_id", F.inline(F.array(F.struct(bigrams(F.col("words")).alias("grams")))))
+    common = grams.select("doc_id", "grams", F.inline(F.array(F.struct(
+        F.array_distinct(F.filter("grams", lambda g: g.isin(every))).alias("common")))))
+    found = common.filter(F.size("common") >= min(need for _, _, need, _ in known)).join(
+        F.broadcast(lookup), F.size(F.array_intersect("common", "template")) >= F.col("need"))
+    at = F.filter(F.transform("grams", lambda g, i: F.when(g.isin(every) & F.array_contains("template", g), i)), lambda i: i.isNotNull())
+    places = found.select("doc_id", "license", "grams", "template", "need", "longest", F.inline(F.array(F.struct(at.alias("at")))))
+
+    def item(k: Column) -> Column:
+        return F.get("at", k)
+
+    # (place, number) of the first bigram of each row that enough others follow closely
+    firsts = F.filter(F.transform("at", lambda p, k: F.struct(p.alias("p"), k.alias("k"))), lambda s: (
+        (s.k == 0) | (item(s.k - 1) < s.p - 1)) & (item(s.k + F.col("need") - 1) - s.p < F.col("longest")))
+    starts = places.select("*", F.explode(firsts).alias("first"))
+    lasts = F.filter("at", lambda e, k: (k >= F.col("first.k") + F.col("need") - 1) & (e - F.col("first.p") < F.col("longest"))
+                     & ((k == F.size("at") - 1) | (item(k + 1) > e + 1)))
+    runs = starts.select("doc_id", "license", "grams", "template", F.col("first.p").alias("start"), F.explode(lasts).alias("end"))
+    own = runs.select("doc_id", "license", "template", "start", "end", F.inline(F.array(F.struct(
+        F.array_distinct(F.slice("grams", F.col("start") + 1, F.col("end") - F.col("start") + 1)).alias("own")))))
+    dice = 2 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template"))
+    alike = own.select("doc_id", F.struct((-dice).alias("below"), "license", "start", "end").alias("run")).filter(
+        F.col("run.below") <= -min_dice)
+    ranked = alike.groupBy("doc_id").agg(F.array_sort(F.collect_set("run")).alias("runs"))
+    apart = F.aggregate("runs", F.slice("runs", 1, 0), lambda kept, run: F.when(
+        F.exists(kept, lambda k: (k.start <= run.end) & (run.start <= k.end)), kept).otherwise(F.concat(kept, F.array(run))))
+    return ranked.select("doc_id", F.inline(apart)).groupBy("doc_id", "license").agg(
+        (-F.min("below")).alias("dice"), F.count("*").alias("n_passages"))
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
@@ -35,7 +81,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Documents without a licence, without text or without doc_id give no row.
     A passage counts for the template most like it; ties go to the smaller
-    identifier.
+    identifier. n_passages is the number of lines, paragraphs and whole texts, or
+    of separate runs of words if those are more.
     """
     known = [(number, name, template_bigrams(text)) for number, (name, text) in enumerate(templates)]
     ratio = (2 - min_dice) / min_dice
@@ -54,7 +101,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     words = passages.filter("instr(trim(passage), ' ') > 0").select(
         "doc_id", "at", F.inline(F.array(F.struct(F.split(F.trim(F.regexp_replace("passage", r"\s+", " ")), " ").alias("words")))))
     # a generator computes the bigrams once for all that follows
-    grams = words.select("doc_id", "at", F.inline(F.array(F.struct(bigrams(F.col("words")).alias("grams")))))
+    grams = words.select("doc_id", "at", F.inline(F.array(F.struct(F.array_distinct(bigrams(F.col("words"))).alias("grams")))))
     # enough bigrams of a passage must occur in some template: t / (2 - t) of them at least
     shared = F.size(F.filter("grams", lambda g: g.isin(every)))
     likely = grams.filter((F.size("grams") <= longest) & (shared * ratio >= F.size("grams")))
@@ -66,5 +113,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     dice = 2 * F.col("count") / (F.col("size") + F.col("template_size"))
     best = common.withColumn("dice", dice).filter(F.col("dice") >= min_dice).groupBy("doc_id", "at").agg(
         F.min(F.struct((-F.col("dice")).alias("below"), F.col("license"))).alias("best"))
-    return best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
+    passages = best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
         (-F.min("best.below")).alias("dice"), F.count("*").alias("n_passages"))
+    return passages.unionByName(find_runs(docs, templates, min_dice)).groupBy("doc_id", "license").agg(
+        F.max("dice").alias("dice"), F.max("n_passages").alias("n_passages"))
