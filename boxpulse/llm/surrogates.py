@@ -12,7 +12,9 @@ original, is replaced by the next candidate.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import blake2b
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +45,8 @@ CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWX
 HEX = ("0123456789abcdef",)
 KINDS = ("email", "phone", "address", "card", "secret", "name")
 ROUNDS = 6
+# Candidates of one length before a secret or mailbox gets longer ones.
+SAME_LENGTH = 1000
 
 
 def encipher(key: bytes, tag: str, text: str, classes: tuple[str, ...] = CLASSES) -> str:
@@ -79,26 +83,25 @@ class Surrogates:
         self.taken: set[str] = set()
         self.originals: set[str] = set()
         self.counts = dict.fromkeys(KINDS, 0)
+        self.drawn: Counter[tuple[str, ...]] = Counter()
 
     def replace(self, kind: str, original: str, make) -> str:
-        """The surrogate of `original`: `make` is applied again while its result is in use."""
+        """The surrogate of `original`: the first of its candidates make(original, 0), make(original, 1), ... not in use."""
         self.counts[kind.split("-")[0]] += 1
         if (kind, original) not in self.given:
-            new = make(original)
-            for _ in range(1000):
-                if new not in self.taken and new not in self.originals:
-                    break
-                new = make(new)
+            new = next(new for n in count() if (new := make(original, n)) not in self.taken and new not in self.originals)
             self.given[kind, original] = new
             self.taken.add(new)
         return self.given[kind, original]
 
     def email(self, m: re.Match) -> str:
-        return self.replace("email", m[0], lambda t: encipher(self.key, "email", t[:-len(m[3])]) + m[3])
+        return self.replace("email", m[0], lambda t, n: encipher(
+            self.key, f"email{n or ''}", "a" * (n // SAME_LENGTH) + t[:-len(m[3])]) + m[3])
 
     def secret(self, m: re.Match) -> str:
         classes = HEX if re.fullmatch("[0-9a-f]+", m[2]) else CLASSES
-        return m[1] + self.replace("secret", m[2], lambda t: encipher(self.key, "secret", t, classes))
+        return m[1] + self.replace("secret", m[2], lambda t, n: encipher(
+            self.key, f"secret{n or ''}", t + "a" * (n // SAME_LENGTH), classes))
 
     def number(self, m: re.Match) -> str:
         """The country code of a phone number stays."""
@@ -107,16 +110,16 @@ class Surrogates:
         if m["card"]:
             return self.replace("card", m[0], self.make_card)
         head = re.match(r"\+\d+|", m[0]).end()
-        return self.replace("phone", m[0], lambda t: t[:head] + encipher(self.key, "phone", t[head:]))
+        return self.replace("phone", m[0], lambda t, n: t[:head] + encipher(self.key, f"phone{n or ''}", t[head:]))
 
-    def make_address(self, text: str) -> str:
+    def make_address(self, text: str, n: int) -> str:
         packed = "".join(f"{int(part):02x}" for part in text.split("."))
-        packed = encipher(self.key, "address", packed, HEX)
+        packed = encipher(self.key, f"address{n or ''}", packed, HEX)
         return ".".join(str(int(packed[i:i + 2], 16)) for i in range(0, 8, 2))
 
-    def make_card(self, text: str) -> str:
+    def make_card(self, text: str, n: int) -> str:
         """The issuer's digit stays, and so does whether the check digit is right."""
-        new = text[0] + encipher(self.key, "card", text[1:-1])
+        new = text[0] + encipher(self.key, f"card{n or ''}", text[1:-1])
         plain = lambda t: re.sub(r"\D", "", t)
         shift = checksum(plain(text[:-1]) + "0") - checksum(plain(new) + "0")
         return new + str((int(text[-1]) + shift) % 10)
@@ -125,13 +128,26 @@ class Surrogates:
         gender = "male" if m[1] else "female"
         names = [m[4]] if not m[5] else [m[4], m[5]]
         script = "cyrillic" if re.match("[а-яё]", names[-1], re.IGNORECASE) else "latin"
-        new = [self.replace(f"name-{gender}", n, lambda t: self.pick(GIVEN[gender, script], t)) for n in names[:-1]]
+        new = [self.draw(f"name-{gender}", name, GIVEN[gender, script], [f"-{g}" for g in GIVEN[gender, script]]) for name in names[:-1]]
         heads, tails = SURNAME[script]
-        new.append(self.replace("name", names[-1], lambda t: self.pick(heads, t) + self.pick(tails, t + "|")))
+        new.append(self.draw("name", names[-1], [head + tail for head in heads for tail in tails], tails))
         return (m[1] or m[2]) + m[3] + " ".join(new)
 
-    def pick(self, names: list[str], text: str) -> str:
-        return names[int.from_bytes(blake2b(text.encode(), key=self.key, digest_size=8).digest()) % len(names)]
+    def draw(self, kind: str, original: str, names: list[str], further: list[str]) -> str:
+        """A surrogate from `names`, all of which are tried from a keyed place on; when they are used up, parts of `further` are added."""
+        pool = kind, names[0]
+        first = int.from_bytes(blake2b(original.encode(), key=self.key, digest_size=8).digest())
+        full = self.drawn[pool] // len(names)
+
+        def make(_: str, n: int) -> str:
+            more, name = full + n // len(names), names[(first + n) % len(names)]
+            while more:
+                more, part = divmod(more - 1, len(further))
+                name += further[part]
+            return name
+
+        self.drawn[pool] += (kind, original) not in self.given
+        return self.replace(kind, original, make)
 
     def rewrite(self, text: str) -> str:
         steps = [(SECRET, self.secret)] if "=" in text or ":" in text else []

@@ -143,6 +143,15 @@ def test_surrogates_keep_format_distinctness_and_coreference(spark):
     assert len({surrogates.encipher(b"k", "t", f"{i:04d}") for i in range(10_000)}) == 10_000
 
 
+def test_people_of_one_document_keep_different_surrogates():
+    # the names are made up for the test
+    people = [f"{a}{b}{c}" for a in "BDFGHKLM" for b in ("ax", "ex", "ix", "ox", "ux") for c in ("ra", "ro", "ri", "ru", "re", "ka", "ko", "ki", "ku", "ke")]
+    new = surrogates.Surrogates(b"key").rewrite(" and ".join(f"Mr {name}" for name in people))
+    assert len(set(new.split(" and "))) == len(people) == 400
+    given = surrogates.Surrogates(b"key").rewrite(" and ".join(f"Mrs {name} Smith" for name in people[:60]))
+    assert len(set(given.split(" and "))) == 60
+
+
 def test_toxicity_on_documents_kept_out_of_training(spark):
     rng = random.Random(7)
     plain = [f"word{i}" for i in range(300)]
