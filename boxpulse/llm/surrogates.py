@@ -4,7 +4,9 @@ A surrogate depends only on the secret key and the original, so one person or
 number has one surrogate throughout the corpus. Numbers, addresses and tokens
 are enciphered character by character within their class (digit, lower case,
 upper case, hexadecimal): different originals of one format keep different
-surrogates. Names come from lists of the same gender and script. Within a
+surrogates. Names come from lists of the same gender and script. People are
+recognised by a title or a common given name before their surname; then every
+mention of their names in the document is replaced. Within a
 document, a surrogate that another original already has, or that occurs as an
 original, is replaced by the next candidate.
 """
@@ -23,12 +25,39 @@ from pyspark.sql import functions as F
 from boxpulse.llm.blocks import with_text_result
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w+-][\w.+-]{0,63})@((?:[A-Za-z0-9-]+\.)+)([A-Za-z]{2,})")
-# A dotted address, a card number, or a phone number with separators.
+# A dotted address, a card number, or a phone number: in groups of three or four digits; international; with a leading
+# zero, which dates have too; or national with pairs of digits at the end.
 NUMBER = re.compile(r"(?<![\w.])(?:(?P<address>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})"
-                    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}))(?![\w]|\.\d)")
+                    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}"
+                    r"|\+\d(?:[ ./()-]{0,2}\d){7,14}"
+                    r"|(?<!\d[/-])(?!\d\d([./ -])\d\d?\4\d{4}(?!\d))\(?0\d(?:[ ./()-]{0,2}\d){6,11}"
+                    r"|(?:8[ -]?)?(?:\(\d{3}\)|\d{2,3})[ .-]?\d{3}[ .-]\d\d[ .-]\d\d))(?![\w]|\.\d)")
+# A country code, which ends at a separator or as the numbering plan says.
+COUNTRY = re.compile(r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
 SECRET = re.compile(r"((?:token|secret|passw(?:or)?d|api[_-]?key)\s*[=:]\s*[\"']?)([\w+/=.-]{8,})", re.IGNORECASE)
+NAME = r"(?:[DO]['’])?[^\W\d_a-zß-öø-ÿа-яё]\w+(?:-[^\W\d_a-zß-öø-ÿа-яё]\w+)*"
 # A title, with the gender that it tells, and the one or two names after it.
-TITLE = re.compile(r"\b(?:(Mr|Herr|Señor|Monsieur|г-н)|(Mrs|Ms|Miss|Frau|Señora|Madame|г-жа))(\.? )([^\W\d_a-zа-я]\w+)(?: ([^\W\d_a-zа-я]\w+))?")
+TITLE = re.compile(r"\b(?:(Mr|Herrn?|Señor|Monsieur|г-н)|(?:Mrs|Ms|Miss|Frau|Señora|Madame|г-жа))\.? (?:(?:Dr|Prof)\. ?)*"
+                   rf"({NAME})(?: (?:[^\W\d_a-z]\. ?)?({NAME}))?")
+# A capitalised word before another one, with or without an initial between them.
+PAIR = re.compile(rf"\b({NAME})(?= (?:[^\W\d_a-z]\. ?)?({NAME}))")
+MENTION = re.compile(rf"\b{NAME}")
+# Common given names that are hardly ever words or places.
+KNOWN = {name: gender for gender, names in {
+    "male": "Adam Alexander Alfred Andreas Andrew Anthony Antonio Antoine Bernard Bernd Brian Carlos Charles Christian Christopher Claude "
+            "Daniel David Diego Dieter Dmitri Donald Edward Emil Eric Erik Felix Fernando Francisco François Friedrich Fritz Gary George "
+            "Gerhard Günter Hans Heinrich Heinz Helmut Henri Henry Igor Ivan Jacques James Jason Javier Jean Jeffrey Johann John Jonas "
+            "Jonathan Jorge Joseph José Joshua Juan Jürgen Karl Kenneth Kevin Klaus Laurent Louis Luis Lukas Manuel Marcel Martin Matthew "
+            "Matthias Michael Michel Miguel Nicolas Olivier Oscar Otto Pablo Patrick Paul Pedro Peter Philippe Pierre Rafael Ralph Raymond "
+            "Richard Robert Roger Ronald Sebastian Sergei Stefan Stephen Steven Thomas Timothy Tobias Tom Uwe Vladimir Walter Werner William "
+            "Wolfgang Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Игорь Михаил Николай Олег Павел Пётр Сергей Юрий",
+    "female": "Alice Amanda Andrea Angela Anna Anne Barbara Béatrice Brigitte Carmen Caroline Catherine Céline Charlotte Christine Claudia "
+              "Cristina Deborah Diana Donna Dorothy Elena Elisabeth Elizabeth Emily Emma Françoise Gisela Hannah Heike Helen Helga Ingrid "
+              "Isabel Isabelle Jane Jennifer Jessica Julia Julie Karen Katharina Kimberly Laura Linda Lisa Lucía Margaret Maria María Marie "
+              "Marta Martha Mary Melissa Michelle Monika Monique Nancy Nathalie Nicole Nina Olga Patricia Petra Pilar Rachel Rebecca Renate "
+              "Sabine Sandra Sarah Sharon Sophie Stephanie Susan Susanne Sylvie Teresa Ursula Valérie Анастасия Анна Елена Екатерина Ирина "
+              "Мария Наталья Ольга Светлана Татьяна Юлия",
+}.items() for name in names.split()}
 
 GIVEN = {
     ("male", "latin"): "Adam Bruno Carl David Erik Felix Gustav Henry Ivan Jonas Karim Leo Martin Nils Oscar Paul Robin Simon Tomas Victor".split(),
@@ -83,11 +112,13 @@ class Surrogates:
         self.taken: set[str] = set()
         self.originals: set[str] = set()
         self.counts = dict.fromkeys(KINDS, 0)
+        self.names: dict[str, str] = {}
         self.drawn: Counter[tuple[str, ...]] = Counter()
 
     def replace(self, kind: str, original: str, make) -> str:
         """The surrogate of `original`: the first of its candidates make(original, 0), make(original, 1), ... not in use."""
-        self.counts[kind.split("-")[0]] += 1
+        if kind in self.counts and kind != "name":
+            self.counts[kind] += 1
         if (kind, original) not in self.given:
             new = next(new for n in count() if (new := make(original, n)) not in self.taken and new not in self.originals)
             self.given[kind, original] = new
@@ -109,7 +140,7 @@ class Surrogates:
             return self.replace("address", m[0], self.make_address) if max(map(int, m[0].split("."))) < 256 else m[0]
         if m["card"]:
             return self.replace("card", m[0], self.make_card)
-        head = re.match(r"\+\d+|", m[0]).end()
+        head = COUNTRY.match(m[0]).end()
         return self.replace("phone", m[0], lambda t, n: t[:head] + encipher(self.key, f"phone{n or ''}", t[head:]))
 
     def make_address(self, text: str, n: int) -> str:
@@ -124,14 +155,28 @@ class Surrogates:
         shift = checksum(plain(text[:-1]) + "0") - checksum(plain(new) + "0")
         return new + str((int(text[-1]) + shift) % 10)
 
-    def person(self, m: re.Match) -> str:
-        gender = "male" if m[1] else "female"
-        names = [m[4]] if not m[5] else [m[4], m[5]]
-        script = "cyrillic" if re.match("[а-яё]", names[-1], re.IGNORECASE) else "latin"
-        new = [self.draw(f"name-{gender}", name, GIVEN[gender, script], [f"-{g}" for g in GIVEN[gender, script]]) for name in names[:-1]]
-        heads, tails = SURNAME[script]
-        new.append(self.draw("name", names[-1], [head + tail for head in heads for tail in tails], tails))
-        return (m[1] or m[2]) + m[3] + " ".join(new)
+    def meet(self, text: str) -> None:
+        """Give the people of a text their names; those with a given name and a surname come first, as they tell which is which."""
+        people = [("male" if m[1] else "female", m[2] if m[3] else None, m[3] or m[2]) for m in TITLE.finditer(text)]
+        people += [(KNOWN[m[1]], m[1], m[2]) for m in PAIR.finditer(text) if m[1] in KNOWN]
+        self.originals |= {name for _, *names in people for name in names if name}
+        for gender, given, surname in sorted(people, key=lambda p: p[1] is None):
+            script = "cyrillic" if re.match("[а-яё]", surname, re.IGNORECASE) else "latin"
+            if given and given not in self.names:
+                names = GIVEN[gender, script]
+                self.names[given] = self.draw(f"name-{gender}", given, names, [f"-{name}" for name in names])
+            if surname not in self.names:
+                heads, tails = SURNAME[script]
+                self.names[surname] = self.draw("name", surname, [head + tail for head in heads for tail in tails], tails)
+
+    def mention(self, m: re.Match) -> str:
+        """A name as it is, in capitals, or with the s of a genitive."""
+        word = m[0]
+        for form, change in ((word, str), (word.title(), str.upper), (word.removesuffix("s"), "{}s".format)):
+            if form in self.names and (change is not str.upper or word.isupper()):
+                self.counts["name"] += 1
+                return change(self.names[form])
+        return "-".join(self.names.get(part, part) for part in word.split("-"))
 
     def draw(self, kind: str, original: str, names: list[str], further: list[str]) -> str:
         """A surrogate from `names`, all of which are tried from a keyed place on; when they are used up, parts of `further` are added."""
@@ -152,11 +197,14 @@ class Surrogates:
     def rewrite(self, text: str) -> str:
         steps = [(SECRET, self.secret)] if "=" in text or ":" in text else []
         steps += [(EMAIL, self.email)] if "@" in text else []
-        steps += [(NUMBER, self.number), (TITLE, self.person)]
+        steps += [(NUMBER, self.number)]
         self.originals = {m[0] for pattern, _ in steps for m in pattern.finditer(text)}
+        self.meet(text)
         if self.originals:
             for pattern, make in steps:
                 text = pattern.sub(lambda m, make=make: m[0] if m[0] in self.taken else make(m), text)
+        if self.names:
+            text = MENTION.sub(self.mention, text)
         return text
 
 

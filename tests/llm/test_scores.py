@@ -152,6 +152,20 @@ def test_people_of_one_document_keep_different_surrogates():
     assert len(set(given.split(" and "))) == 60
 
 
+def test_every_mention_of_a_person_and_common_phone_formats_are_replaced():
+    # the people and numbers are made up for the test
+    text = ("Smith was early. Mr John Smith came. Smith said that SMITH's car, and Smiths, were late. Yesterday Peter Q. Miller met John. "
+            "Miller left. The river rose on 01.02.2024 and 2024-01-02.")
+    new = surrogates.Surrogates(b"key").rewrite(text)
+    m = re.fullmatch(r"(\w+) was early\. Mr (\w+) \1 came\. \1 said that (\w+)'s car, and \1s, were late\. Yesterday (\w+) Q\. (\w+) met \2\. "
+                     r"\5 left\. The river rose on 01\.02\.2024 and 2024-01-02\.", new)
+    assert m and m[3] == m[1].upper() and not {"Smith", "John", "Peter", "Miller"} & set(m.groups())
+    for phone in ("+49 30 12345678", "+4930123456", "01 23 45 67 89", "030/1234567", "91 234 56 78", "8 (495) 123-45-67", "+33 1 23 45 67 89"):
+        found = surrogates.Surrogates(b"key")
+        new = found.rewrite(f"Call {phone} now.")
+        assert phone not in new and found.counts["phone"] == 1 and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {phone} now.")
+
+
 def test_toxicity_on_documents_kept_out_of_training(spark):
     rng = random.Random(7)
     plain = [f"word{i}" for i in range(300)]
