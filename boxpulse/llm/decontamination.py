@@ -1,8 +1,9 @@
 """Benchmark items in documents, found by templates so that changed numbers and names do not hide them.
 
 Numbers, units after numbers, and names (capitalised words inside a sentence)
-become typed placeholders. Windows of template words are looked up among those
-of the benchmark. Windows count only if their slots are consistent: one value
+become typed placeholders. The first word of a sentence or line may be a name or
+not, so it is compared both as it is and as a name. Windows of template words are
+looked up among those of the benchmark. Windows count only if their slots are consistent: one value
 of the item stands for one value of the document throughout, and the reverse.
 """
 
@@ -27,26 +28,36 @@ MIN_SHARE = 0.5
 BENCHMARK_BYTES = 64 << 20
 
 UNITS = rb"%|cm|km|mm|m|kg|mg|g|lb|oz|ml|l|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|dollars?|euros?"
-SLOT = re.compile(rb"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>" + UNITS + rb")\b)?|(?<=[a-z,;] )(?P<name>[A-Z][a-z]+)")
+SLOT = re.compile(rb"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>" + UNITS + rb")\b)?|(?<=[a-z,;] )(?P<name>[A-Z][a-z]+)"
+                  rb"|(?<![A-Za-z0-9\x80-\xff])(?P<first>[A-Z][a-z]+)(?![A-Za-z0-9\x80-\xff])")
 # 0xff occurs in no UTF-8 text, so placeholders never equal a word.
 NUMBER, UNIT, NAME = b"\xffn", b"\xffu", b"\xffa"
+# Stands before a first word, which is kept.
+FIRST = b"\xfff"
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def _placeholder(match: re.Match) -> bytes:
     if match["name"]:
         return b" " + NAME + b" "
+    if match["first"]:
+        return FIRST + match["first"]
     return b" " + NUMBER + b" " + (UNIT + b" " if match["unit"] else b"")
 
 
 def template(text: bytes) -> list[bytes]:
-    """Lower-cased words of a text with placeholders for its slots."""
+    """Lower-cased words of a text with placeholders for its slots; capitalised first words are marked."""
     return SLOT.sub(_placeholder, text).translate(FOLD).split()
 
 
+def readings(words: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+    """A template with its first words as they are, and with names in their place."""
+    return [w[2:] if w[:2] == FIRST else w for w in words], [NAME if w[:2] == FIRST else w for w in words]
+
+
 def slot_values(text: bytes, words: list[bytes]) -> dict[int, bytes]:
     """The value behind each placeholder, by its position in the template."""
-    values = (v for m in SLOT.finditer(text) for v in ((m["name"],) if m["name"] else (m["number"], m["unit"])) if v)
+    values = (v for m in SLOT.finditer(text) for v in (m["name"], m["first"], m["number"], m["unit"]) if v)
     return dict(zip((i for i, w in enumerate(words) if w[:1] == b"\xff"), values))
 
 
@@ -56,17 +67,23 @@ class Items:
     def __init__(self, items: list[tuple[int, bytes]], window: int = WINDOW):
         self.window = window
         self.number: dict[bytes, int] = {}
-        self.words: dict[int, list[bytes]] = {}
+        self.words: dict[int, tuple[list[bytes], list[bytes]]] = {}
         self.values: dict[int, dict[int, bytes]] = {}
+        self.firsts: dict[int, set[int]] = {}
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.number[NAME] = 1
         for item, text in items:
-            words = template(text)
-            self.words[item], self.values[item] = words, slot_values(text, words)
-            ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], "u8")
-            for at, key in enumerate(self.keys(ids).tolist()):
-                # a window of placeholders alone says nothing
-                if sum(w[:1] != b"\xff" for w in words[at:at + window]) > window // 2:
-                    self.places[key].append((item, at))
+            marked = template(text)
+            self.words[item], self.values[item] = readings(marked), slot_values(text, marked)
+            self.firsts[item] = {i for i, w in enumerate(marked) if w[:2] == FIRST}
+            for named, words in enumerate(self.words[item]):
+                ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], "u8")
+                for at, key in enumerate(self.keys(ids).tolist()):
+                    # a window of placeholders alone says nothing
+                    if sum(w[:1] != b"\xff" for w in words[at:at + window]) > window // 2 and not (
+                            named and self.firsts[item].isdisjoint(range(at, at + window))):
+                        self.places[key].append((item, at))
+        self.number |= {FIRST + w: n for w, n in self.number.items()}
         self.known = np.array(sorted(self.places), "u8")
 
     def keys(self, ids: np.ndarray) -> np.ndarray:
@@ -80,33 +97,41 @@ class Items:
 
     def search(self, text: bytes) -> list[dict[str, int]]:
         """The items found in a text."""
-        words = template(text)
+        marked = template(text)
         get = self.number.get
-        ids = np.array([get(w, 0) for w in words], "u8")
+        ids = np.array([get(w, 0) for w in marked], "u8")
         if len(ids) < self.window or not len(self.known):
             return []
+        firsts = np.fromiter((w[:2] == FIRST for w in marked), bool, len(marked))
+        hits = [self.hits(ids), self.hits(np.where(firsts, np.uint64(self.number[NAME]), ids))]
+        if not any(hits):
+            return []
+        values = slot_values(text, marked)
+        pairs = defaultdict(dict)
+        for named, (words, found) in enumerate(zip(readings(marked), hits)):
+            for start, key in found:
+                for item, at in self.places[key]:
+                    for own in self.words[item]:
+                        if words[start:start + self.window] == own[at:at + self.window]:
+                            pairs[item].setdefault((start, at), bool(named))
+        return [found for item, places in sorted(pairs.items()) if (found := self.judge(item, places, values))]
+
+    def hits(self, ids: np.ndarray) -> list[tuple[int, int]]:
+        """(start, key) of the windows that some item has."""
         unknown = np.concatenate(([0], np.cumsum(ids == 0)))
         full = np.flatnonzero(unknown[self.window:] == unknown[:-self.window])
         keys = self.keys(ids)[full]
         hit = self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] == keys
-        if not hit.any():
-            return []
-        values = slot_values(text, words)
-        pairs = defaultdict(list)
-        for start, key in zip(full[hit].tolist(), keys[hit].tolist()):
-            for item, at in self.places[key]:
-                if words[start:start + self.window] == self.words[item][at:at + self.window]:
-                    pairs[item].append((start, at))
-        return [found for item, places in sorted(pairs.items()) if (found := self.judge(item, places, values))]
+        return list(zip(full[hit].tolist(), keys[hit].tolist()))
 
-    def judge(self, item: int, places: list[tuple[int, int]], values: dict[int, bytes]) -> dict[str, int] | None:
-        """Count the item's words in windows with consistent slots."""
+    def judge(self, item: int, places: dict[tuple[int, int], bool], values: dict[int, bytes]) -> dict[str, int] | None:
+        """Count the item's words in windows with consistent slots; first words are slots where `places` says so."""
         there: dict[bytes, bytes] = {}
         back: dict[bytes, bytes] = {}
-        covered = np.zeros(len(self.words[item]), bool)
-        for start, at in places:
+        covered = np.zeros(len(self.words[item][0]), bool)
+        for (start, at), named in places.items():
             slots = [(self.values[item][at + i], values[start + i]) for i in range(self.window)
-                     if at + i in self.values[item] and start + i in values]
+                     if at + i in self.values[item] and start + i in values and (named or at + i not in self.firsts[item])]
             if all(there.get(a, b) == b and back.get(b, a) == a for a, b in slots):
                 there.update(slots)
                 back.update((b, a) for a, b in slots)

@@ -104,6 +104,17 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     assert {r["doc_id"] for r in D.drop_contaminated(frame, items).collect()} == {d for d, _ in docs} - {d for d, _ in found}
 
 
+def test_benchmark_items_are_found_when_the_subject_of_each_sentence_is_renamed():
+    item = b"Tom has 3 red marbles. Tom buys 4 more marbles. Tom loses 2 marbles. How many marbles are left?"
+    index = D.Items([(1, item)])
+    whole = [{"item_id": 1, "matched_words": 19, "item_words": 19}]
+    assert index.search(item) == index.search(b"Look: " + item.lower().replace(b"tom", b"Tom")) == whole
+    assert index.search(item.lower()) == whole
+    (found,) = index.search(b"A question.\n" + item.replace(b"Tom", b"Sam").replace(b"3", b"5"))
+    assert found["matched_words"] >= 17
+    assert not index.search(b"Sam has 3 red apples. Ann buys 4 more pears. Tim loses 2 plums. How many are left?")
+
+
 def test_licences_have_the_dice_coefficient_of_all_pairs(spark):
     mit = next(t for n, t in L.TEMPLATES if n == "MIT")
     docs = {1: "Prose.\nReleased under the MIT License.\nMore prose.", 2: mit, 3: mit.replace(". ", ".\n"), 4: "the of and to", 5: None,
