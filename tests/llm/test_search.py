@@ -133,11 +133,11 @@ def test_licences_have_the_dice_coefficient_of_all_pairs(spark):
 
 def test_licences_are_found_inside_longer_texts(spark):
     text = {n: t for n, t in reversed(L.TEMPLATES)}
-    prose = "The river runs past the old mill and on to the sea, as the people of the town know. " * 30
+    around = "The people of the town know the river. " + prose(random.Random(3), 600) + ". "
     paragraphs = text["MIT"].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
     clauses = text["BSD-3-Clause"].replace(" 1. ", "\n\n1. ").replace(" 2. ", "\n\n2. ").replace(" 3. ", "\n\n3. ")
-    docs = [(1, f"{prose}\n\n{paragraphs}\n\n{prose}"), (2, f"{clauses}\nimport os\nprint(os.name)\n" + "x = call(y)\n" * 9 + prose),
-            (3, f"{prose}This tool is released under the MIT License. {prose}"), (4, prose), (5, None), (6, "one")]
+    docs = [(1, f"{around}\n\n{paragraphs}\n\n{around}"), (2, f"{clauses}\nimport os\nprint(os.name)\n" + "x = call(y)\n" * 9 + around),
+            (3, f"{around}This tool is released under the MIT License. {around}"), (4, around), (5, None), (6, "one")]
     rows = L.find_licenses(spark.createDataFrame(docs, SCHEMA)).collect()
     assert {(r["doc_id"], r["license"], r["n_passages"]) for r in rows} == {(1, "MIT", 1), (2, "BSD-3-Clause", 1), (3, "MIT", 1)}
     assert all(r["dice"] > 0.95 for r in rows)
