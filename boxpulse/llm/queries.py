@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of stored tables: documents, labels and benchmark.
+"""Corpus jobs over a folder of stored tables: documents, labels, benchmark, pages and embeddings.
 
 Every function takes a session and the folder, and returns one DataFrame.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from boxpulse.llm import (
     decontamination,
     language_model,
+    lexical_search,
     licenses,
     long_repeats,
     mixing,
@@ -21,6 +22,8 @@ from boxpulse.llm import (
     surrogates,
     token_counts,
     toxicity,
+    url_filter,
+    whitening,
 )
 
 
@@ -86,3 +89,18 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document an earlier one has in passages of 50 bytes or more, and a digest of what is left."""
     found = long_repeats.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so, if there is one."""
+    return url_filter.judge_urls(table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened values on the eight components with the largest variance."""
+    return whitening.whitened_components(table(spark, folder, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
