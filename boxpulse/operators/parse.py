@@ -12,6 +12,8 @@ count once. The same text under another record_id is a separate record.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from boxpulse.functions import tokens as tk
 REASON = "reason"
 _TOKENS = "__tokens"
 _LINE = "__line"
-_VALUE = "__v"
+_NAMES = [f"__v{i}" for i in range(len(S.FIELDS))]
 
 
 def _reason(tokens: Column, checks: list[tuple[S.Field, Column]]) -> Column:
@@ -36,26 +38,51 @@ def _reason(tokens: Column, checks: list[tuple[S.Field, Column]]) -> Column:
     return chain
 
 
-def _typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, list[str], Column]:
-    """Lines split once with their typed values, the value columns' names, and whether a line is well-formed."""
-    split = lines.select(*keep, F.col("value").alias(_LINE), tk.split_line("value").alias(_TOKENS))
-    tokens = F.col(_TOKENS)
-    names = [f"{_VALUE}{i}" for i in range(len(S.FIELDS))]
-    typed = split.select(*keep, _LINE, _TOKENS, *[tk.fast_value(tokens, f).alias(n) for f, n in zip(S.FIELDS, names)])
-    # The checks read the projected value columns: inside a short-circuit
-    # chain a repeated cast would not be shared and would run again.
-    fast_ok = F.coalesce(F.col(_LINE).rlike(tk.LINE_FORM), F.lit(False))
-    for f, n in zip(S.FIELDS, names):
+# The columns of the parse are the same for every frame. Streams parse a frame per batch, and
+# building some hundred expressions takes longer than parsing a small one, so they are kept.
+
+@cache
+def _value_columns() -> tuple[Column, ...]:
+    return tuple(tk.fast_value(F.col(_TOKENS), f).alias(n) for f, n in zip(S.FIELDS, _NAMES))
+
+
+@cache
+def _fast_ok() -> Column:
+    """Whether a line is well-formed.
+
+    The checks read the projected value columns: inside a short-circuit chain a
+    repeated cast would not be shared and would run again.
+    """
+    ok = F.coalesce(F.col(_LINE).rlike(tk.LINE_FORM), F.lit(False))
+    for f, n in zip(S.FIELDS, _NAMES):
         if f.kind != S.STRING:
-            fast_ok = fast_ok & F.col(n).isNotNull()
-    return typed, names, fast_ok
+            ok = ok & F.col(n).isNotNull()
+    return ok
+
+
+@cache
+def _fields(last: str) -> Column:
+    """A one-element `inline` of the typed fields and of a last column: `reason`, or `__ok` for good lines."""
+    if last == REASON:
+        tokens = F.col(_TOKENS)
+        checks = [(f, tk.field_form_ok(tokens, f, F.col(n))) for f, n in zip(S.FIELDS, _NAMES)]
+        value = F.when(_fast_ok(), F.lit(None).cast("string")).otherwise(
+            F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
+    else:
+        value = _fast_ok()
+    fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, _NAMES)]
+    return F.inline(F.array(F.struct(*fields, value.alias(last))))
+
+
+def _typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Lines split once, with their typed values."""
+    split = lines.select(*keep, F.col("value").alias(_LINE), tk.split_line("value").alias(_TOKENS))
+    return split.select(*keep, _LINE, _TOKENS, *_value_columns())
 
 
 def well_formed(lines: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """The typed fields of the well-formed lines only: no reasons are worked out. Copies are not removed here."""
-    typed, names, ok = _typed_lines(lines, keep)
-    fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, names)]
-    return typed.select(*keep, F.inline(F.array(F.struct(*fields, ok.alias("__ok"))))).where("__ok").drop("__ok")
+    return _typed_lines(lines, keep).select(*keep, _fields("__ok")).where("__ok").drop("__ok")
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")) -> DataFrame:
@@ -72,13 +99,7 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")
     separate small methods); the final one-element `inline` keeps the
     optimizer from copying the parse into later filters.
     """
-    typed, names, fast_ok = _typed_lines(lines, keep)
-    tokens = F.col(_TOKENS)
-    checks = [(f, tk.field_form_ok(tokens, f, F.col(n))) for f, n in zip(S.FIELDS, names)]
-    reason = F.when(fast_ok, F.lit(None).cast("string")).otherwise(
-        F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
-    fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, names)]
-    return typed.select(*keep, F.inline(F.array(F.struct(*fields, reason.alias(REASON)))))
+    return _typed_lines(lines, keep).select(*keep, _fields(REASON))
 
 
 def spread(lines: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ because a Parquet table cannot be overwritten while it is being read.
 
 from __future__ import annotations
 
+from functools import cache
 from math import ceil
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +38,16 @@ def flat_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return messages.select(*keep, *fields)
 
 
+@cache
+def _structs() -> tuple[Column, ...]:
+    return tuple(
+        F.struct(*[F.col(f.name).cast(S.SPARK_TYPES[f.kind]).alias(f.name) for f in S.FIELDS if f.struct == i]).alias(name)
+        for i, name in enumerate(S.STRUCT_NAMES))
+
+
 def nest_messages(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pack the 47 flat fields into the three stored structs (never NULL)."""
-    structs = [
-        F.struct(*[F.col(f.name).cast(S.SPARK_TYPES[f.kind]).alias(f.name) for f in S.FIELDS if f.struct == i]).alias(name)
-        for i, name in enumerate(S.STRUCT_NAMES)
-    ]
-    return flat.select(*keep, *structs)
+    return flat.select(*keep, *_structs())
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -19,6 +19,21 @@ FAILURE_TOTALS_SCHEMA = T.StructType([
 ])
 
 
+def kafka_rows(failures: DataFrame) -> DataFrame:
+    """Failure lines as Kafka records: the value unchanged, no key, and the record id as a header.
+
+    A batch that a restart repeats is published again; consumers tell its copies by the header.
+    """
+    header = F.struct(F.lit("record_id").alias("key"), F.col("record_id").cast("string").cast("binary").alias("value"))
+    return failures.select("value", F.array(header).alias("headers"))
+
+
+def to_kafka(failures: DataFrame, servers: str, topic: str) -> None:
+    """Publish (record_id, value) to a topic (needs the Kafka connector on the classpath)."""
+    (kafka_rows(failures).write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).option("includeHeaders", "true").save())
+
+
 def _sink_batch(batch: DataFrame, epoch: int, numbers: state.BatchNumbers, run: str, feed: str, counts: str,
                 kafka_servers: str | None, topic: str) -> None:
     failures = batch.where(is_failure_line("value")).select("record_id", "value").persist()
@@ -29,8 +44,7 @@ def _sink_batch(batch: DataFrame, epoch: int, numbers: state.BatchNumbers, run:
         number = numbers.of(batch.sparkSession, epoch)
         state.write_batch(failures, feed, run, number)
         if kafka_servers:
-            (failures.select("value").write.format("kafka")
-             .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
+            to_kafka(failures, kafka_servers, topic)
         state.write_batch(batch.sparkSession.createDataFrame([(published,)], "published bigint").coalesce(1), counts, run, number)
     finally:
         failures.unpersist()

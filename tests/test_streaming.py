@@ -17,6 +17,7 @@ from boxpulse.streaming import failures as FJ
 from boxpulse.streaming import ingest as IJ
 from boxpulse.streaming import kmeans as SK
 from boxpulse.streaming import membership as SM
+from boxpulse.streaming import record_index as RI
 from boxpulse.streaming import state
 from boxpulse.streaming import windows as SW
 from boxpulse.streaming.sources import record_stream
@@ -189,8 +190,8 @@ def test_stream_kmeans_cold_start_writes_above_a_cut_short_version(spark, tmp_pa
     assert SK.start_version(spark, model, str(tmp_path / "ckpt"), k=5) == 4
 
 
-def test_late_files_copies_and_second_checkpoints_lose_nothing(spark, day_files, tmp_path):
-    """The newest day first, then an older one, then a copy of the first file; the rest under another checkpoint."""
+def test_late_files_copies_and_second_checkpoints_store_each_record_once(spark, day_files, tmp_path):
+    """The newest day first, then an older one, then a copy of the first file; all files again under another checkpoint."""
     lines, files = day_files
     targets = targets_in(str(tmp_path / "out"))
     landing, other, ckpt = str(tmp_path / "in"), str(tmp_path / "other"), str(tmp_path / "ckpt")
@@ -199,18 +200,89 @@ def test_late_files_copies_and_second_checkpoints_lose_nothing(spark, day_files,
     for i, (_, f) in enumerate(order):
         shutil.copy(f, f"{landing}/{i}.parquet")
         IJ.load_folder(spark, landing, targets, ckpt)
+    first = spark.read.parquet(files[1][1], files[5][1])
+    assert IJ.read_messages(spark, targets).count() == P.parse_messages(first).count()
     os.makedirs(other)
     for i, (_, f) in enumerate(files):
-        if i not in (1, 5):
-            shutil.copy(f, f"{other}/{i}.parquet")
-    IJ.load_folder(spark, other, targets, str(tmp_path / "ckpt2"))
-    stored = IJ.read_messages(spark, targets).select("record_id")
-    whole = P.parse_messages(lines).select("record_id")
-    # a copy under another checkpoint is that loader's own record
-    assert {r[0] for r in stored.collect()} == {r[0] for r in whole.collect()}
-    first = spark.read.parquet(files[1][1], files[5][1])
-    own = spark.read.parquet(targets.messages).where(F.col(state.RUN) == state.run_name(ckpt))
-    assert own.count() == P.parse_messages(first).count()
+        shutil.copy(f, f"{other}/{i}.parquet")
+    IJ.load_folder(spark, other, targets, str(tmp_path / "ckpt2"), max_files_per_trigger=4)
+    assert_same_rows(IJ.read_messages(spark, targets).collect(), P.parse_messages(lines).collect())
+    rejects = spark.read.parquet(targets.rejects).select("record_id", "value", "reason")
+    assert_same_rows(rejects.collect(), P.rejected_lines(lines).collect())
+    assert sum(r["received"] for r in IJ.read_metrics(spark, targets).collect()) == P.row_counts(lines).first()["received"]
+
+
+def test_ingest_goes_on_after_compaction(spark, day_files, tmp_path):
+    """Ingest, compact, restart, replay under a new checkpoint, compact again: the stored records stay exact."""
+    lines, files = day_files
+    targets, landing = targets_in(str(tmp_path / "out")), str(tmp_path / "in")
+    for upto, checkpoint in ((6, "a"), (9, "a"), (len(files), "b")):
+        feed(files, landing, upto)
+        IJ.load_folder(spark, landing, targets, str(tmp_path / checkpoint), max_files_per_trigger=1)
+        before = IJ.read_messages(spark, targets)
+        version = IJ.compact_ingest_table(spark, targets)
+        assert len(version.parts) <= 4
+        so_far = P.parse_messages(spark.read.parquet(landing)).collect()
+        assert_same_rows(IJ.read_messages(spark, targets).collect(), so_far)
+        assert_same_rows(before.collect(), so_far)   # a reader of the version before is not disturbed
+    assert_same_rows(so_far, P.parse_messages(lines).collect())
+
+
+@pytest.mark.parametrize("stop_at", ["failures", "rejects", "index"])
+def test_batch_that_stops_half_way_is_stored_once_on_replay(spark, day_files, tmp_path, monkeypatch, stop_at):
+    lines, _ = day_files
+    targets = targets_in(str(tmp_path / "out"))
+    write, add = state.write_batch, IJ.VersionedTable.add
+
+    def failing_write(df, path, *args):
+        if path.endswith(stop_at):
+            raise OSError("stopped")
+        write(df, path, *args)
+
+    def failing_add(table, part, *args, **kwargs):
+        if stop_at == "index" and table.path.endswith("_records"):
+            raise OSError("stopped")
+        return add(table, part, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(state, "write_batch", failing_write)
+        patched.setattr(IJ.VersionedTable, "add", failing_add)
+        with pytest.raises(OSError):
+            IJ.ingest_batch(lines, None, targets, "run", 7)
+    IJ.compact_ingest_table(spark, targets)
+    assert IJ.ingest_batch(lines, None, targets, "run", 7) == 0
+    assert IJ.ingest_batch(lines, None, targets, "run", 7) is None
+    assert IJ.ingest_batch(lines, None, targets, "other", 0) is None
+    assert_same_rows(IJ.read_messages(spark, targets).collect(), P.parse_messages(lines).collect())
+    assert_same_rows(spark.read.parquet(targets.failures).select("record_id", "value").collect(), P.failure_lines(lines).collect())
+
+
+def test_record_index_finds_stored_ids_among_many_and_few(spark, tmp_path, monkeypatch):
+    index = RI.RecordIndex(spark, str(tmp_path / "ids"))
+    base = 3 << 40
+    ids = lambda *numbers: spark.createDataFrame([(n,) for n in numbers], "record_id long")
+    for batch, numbers in enumerate(([base + n for n in range(0, 100, 2)], [5, 7], [base + 101, 9])):
+        ranges = RI.joined([{str(n >> 40): [n, n]} for n in numbers])
+        index.table.add(index.write(ids(*numbers), ranges), "w", batch)
+    asked = {base + 50: True, base + 51: False, 7: True, 8: False, 9: True, 10: False}
+    ranges = RI.joined([{str(n >> 40): [n, n]} for n in asked])
+    for compacted in (False, True):
+        for few in (1000, 2):
+            monkeypatch.setattr(RI, "FEW", few)
+            found = index.stored_among(ids(*asked), ranges, index.table.current())
+            assert {r[0] for r in found.distinct().collect()} & set(asked) == {n for n, stored in asked.items() if stored}
+        index.table.compact(fan_in=2, notes=RI.joined)
+    assert len(index.table.current().parts) == 1
+    # neither a later range nor another stream partition needs a look at the ids
+    assert index.stored_among(ids(base + 102), {"3": [base + 102, base + 102]}, index.table.current()) is None
+    assert index.stored_among(ids(4 << 40), {"4": [4 << 40, 4 << 40]}, index.table.current()) is None
+
+
+def test_published_failures_carry_their_record_id_as_header(spark):
+    rows = FJ.kafka_rows(spark.createDataFrame([(12, "a line")], "record_id long, value string"))
+    assert rows.columns == ["value", "headers"]   # no key
+    row = rows.first()
+    assert row["value"] == "a line" and [(h["key"], bytes(h["value"])) for h in row["headers"]] == [("record_id", b"12")]
 
 
 def test_totals_survive_replays_second_runs_and_folding(spark, tmp_path):
