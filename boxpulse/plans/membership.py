@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from boxpulse import schema as S
 from boxpulse.operators import membership as M
 from boxpulse.session import ensure_checkpoint_dir, scratch_path
-from boxpulse.sources.tables import append_table, read_if_exists, replace_table, truncate_table
+from boxpulse.sources.tables import empty_frame, flat_messages
+from boxpulse.sources.versions import VersionedTable
 
 DEVICE_KEY = ["mac"]
 
@@ -25,10 +26,12 @@ class WeightSumError(RuntimeError):
 
 def guard_table(spark: SparkSession, path: str, schema, k: int) -> tuple[int, bool]:
     """Count the table's distinct clusters; empty it when that is neither 0 nor k."""
-    clusters = M.cluster_count(read_if_exists(spark, path, schema)).first()["clusters"]
+    table = VersionedTable(spark, path, schema)
+    stored = table.current()
+    clusters = M.cluster_count(table.read(stored)).first()["clusters"]
     reset = clusters not in (0, k)
     if reset:
-        truncate_table(spark, path, schema)
+        table.replace(empty_frame(spark, schema), stored)
     return int(clusters), reset
 
 
@@ -41,20 +44,20 @@ def cluster_count_guard(spark: SparkSession, device_path: str, attribute_path: s
     return spark.createDataFrame(rows, "table_name string, clusters bigint, reset boolean")
 
 
-def _check_and_append(new: DataFrame, key: list[str], path: str) -> None:
+def _check_and_append(new: DataFrame, key: list[str], table: VersionedTable) -> None:
     bad = M.weight_sums(new, key).where(F.col("checksum") != 1).limit(1).count()
     if bad:
-        raise WeightSumError(f"new rows for {path} do not sum to 1; nothing was written")
-    append_table(new, path)
+        raise WeightSumError(f"new rows for {table.path} do not sum to 1; nothing was written")
+    table.append(new)
 
 
 def extend_device_memberships(spark: SparkSession, flat: DataFrame, table: str, k: int = 4, seed: int = 42) -> DataFrame:
     """Append k random weights for every reporting mac that the table lacks; return only those rows."""
     ensure_checkpoint_dir(spark)
     guard_table(spark, table, S.DEVICE_MEMBERSHIP_SCHEMA, k)
-    q = read_if_exists(spark, table, S.DEVICE_MEMBERSHIP_SCHEMA)
-    new = M.init_memberships(M.new_devices(flat, q), DEVICE_KEY, k, seed).checkpoint(eager=True)
-    _check_and_append(new, DEVICE_KEY, table)
+    q = VersionedTable(spark, table, S.DEVICE_MEMBERSHIP_SCHEMA)
+    new = M.init_memberships(M.new_devices(flat, q.read()), DEVICE_KEY, k, seed).checkpoint(eager=True)
+    _check_and_append(new, DEVICE_KEY, q)
     return new
 
 
@@ -63,22 +66,23 @@ def extend_attribute_memberships(spark: SparkSession, flat: DataFrame, table: st
     """Append k random weights for every attribute value that the table lacks; return only those rows."""
     ensure_checkpoint_dir(spark)
     guard_table(spark, table, S.ATTRIBUTE_MEMBERSHIP_SCHEMA, k)
-    j = read_if_exists(spark, table, S.ATTRIBUTE_MEMBERSHIP_SCHEMA)
-    keys = M.new_attribute_values(flat, j, columns)
+    j = VersionedTable(spark, table, S.ATTRIBUTE_MEMBERSHIP_SCHEMA)
+    keys = M.new_attribute_values(flat, j.read(), columns)
     new = M.init_memberships(keys, M.ATTRIBUTE_KEY, k, seed).select("cluster", "columnName", "value", "pvod")
     new = new.checkpoint(eager=True)
-    _check_and_append(new, M.ATTRIBUTE_KEY, table)
+    _check_and_append(new, M.ATTRIBUTE_KEY, j)
     return new
 
 
 def drop_invalid_devices(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite the device table without the macs whose weights do not sum to 1.
 
-    The kept rows go to a staging copy first; the table is replaced from the
-    copy, never while it is being read. Returns the new content.
+    The kept rows go to files of their own, which then become the table in one
+    switch; the version before stays readable. Returns the new content.
     """
-    q = spark.read.schema(S.DEVICE_MEMBERSHIP_SCHEMA).parquet(table)
-    return replace_table(spark, M.valid_device_rows(q), table, S.DEVICE_MEMBERSHIP_SCHEMA)
+    q = VersionedTable(spark, table, S.DEVICE_MEMBERSHIP_SCHEMA)
+    stored = q.current()
+    return q.read(q.replace(M.valid_device_rows(q.read(stored)), stored))
 
 
 def added_memberships(devices: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -91,18 +95,22 @@ def added_memberships(devices: DataFrame, attributes: DataFrame) -> DataFrame:
     ))
 
 
-def membership_refresh(spark: SparkSession, messages: DataFrame, device_table: str, attribute_table: str,
+def membership_refresh(spark: SparkSession, messages: DataFrame | VersionedTable, device_table: str, attribute_table: str,
                        k: int = 4, seed: int = 42, columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS,
                        snapshot: str | None = None) -> DataFrame:
     """Snapshot the whole message table, then extend both membership tables.
 
-    Returns the rows added by this run, see `added_memberships`.
+    The snapshot of a table with versions is its newest version: no row is copied.
+    Other rows are copied to `snapshot`. Returns the rows added by this run, see
+    `added_memberships`.
     """
-    from boxpulse.sources.tables import flat_messages
-
-    snapshot = snapshot or scratch_path(spark, "snapshot")
-    messages.write.mode("overwrite").parquet(snapshot)
-    flat = flat_messages(spark.read.parquet(snapshot))
+    if isinstance(messages, VersionedTable):
+        frozen = messages.read(messages.current())
+    else:
+        snapshot = snapshot or scratch_path(spark, "snapshot")
+        messages.write.mode("overwrite").parquet(snapshot)
+        frozen = spark.read.parquet(snapshot)
+    flat = flat_messages(frozen)
     devices = extend_device_memberships(spark, flat, device_table, k, seed)
     attributes = extend_attribute_memberships(spark, flat, attribute_table, columns, k, seed)
     return added_memberships(devices, attributes)

@@ -1,15 +1,13 @@
-"""Stored tables: reading, flattening and nesting messages, and safe writes.
+"""Stored tables: reading, flattening and nesting messages, and appends.
 
 Tables are Parquet folders addressed by path, or tables known to the catalog
-by name. Appends add files; a replace is
-staged through a copy when the new content is computed from the table itself,
-because a Parquet table cannot be overwritten while it is being read.
+by name. Appends add files. Tables that are replaced, merged or read while
+they change have versions, see `boxpulse.sources.versions`.
 """
 
 from __future__ import annotations
 
 from functools import cache
-from math import ceil
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxpulse import schema as S
-from boxpulse.session import scratch_path
+from boxpulse.sources.versions import read_stored
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,7 +24,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return read_stored(spark, table_path(folder, name))
 
 
 def flat_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,32 +71,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
        .partitionBy(*partition_by).parquet(path))
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType | None = None,
-                  partition_by: tuple[str, ...] = (), rows_per_file: int | None = None) -> DataFrame:
-    """Replace a table's content with `df`, staging first when `df` may read the table.
-
-    The new rows are written to a staging copy under the checkpoint folder and
-    then copied over the table, so the table is never overwritten while a scan
-    of it is still running, and the staged copy stays should copying fail.
-    With `rows_per_file`, small files are merged to about that size. Returns the
-    new content.
-    """
-    staging = scratch_path(spark, "staging")
-    df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if schema is not None:
-        staged = staged.to(schema)
-    if rows_per_file:
-        staged = staged.coalesce(max(1, ceil(staged.count() / rows_per_file)))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path)
-
-
-def truncate_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Empty a table, keeping its schema."""
-    empty_frame(spark, schema).write.mode("overwrite").parquet(path)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at `path`, or an empty frame of `schema` when it was never written."""
     try:

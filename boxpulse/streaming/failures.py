@@ -76,7 +76,7 @@ def start_failure_device_counts(records: DataFrame, totals: str, checkpoint: str
     """Keep (mac, failures, last_received) current after every batch.
 
     Each batch writes only its own per-device counts; reading adds them up, and
-    `state.fold` merges old ones. A replayed batch rewrites its own counts.
+    `state.fold` merges old ones. A replayed batch adds nothing.
     """
     numbers, name = state.BatchNumbers(checkpoint), state.run_name(checkpoint)
 
@@ -84,7 +84,7 @@ def start_failure_device_counts(records: DataFrame, totals: str, checkpoint: str
         failures = failure_device_batch(batch).persist()
         try:
             if not failures.isEmpty():
-                state.write_batch(failures, totals, name, numbers.of(batch.sparkSession, epoch))
+                state.add_counts(failures, totals, name, numbers.of(batch.sparkSession, epoch))
         finally:
             failures.unpersist()
 

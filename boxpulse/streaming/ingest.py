@@ -20,7 +20,6 @@ files it has read, so running the load again appends nothing.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,7 +34,7 @@ from boxpulse import schema as S
 from boxpulse.functions.tokens import is_failure_line
 from boxpulse.operators.parse import REASON, parse_lines, records
 from boxpulse.sources.tables import flat_messages, nest_messages
-from boxpulse.sources.versions import SharedFiles, Version, VersionedTable
+from boxpulse.sources.versions import Version, VersionedTable
 from boxpulse.streaming import state
 from boxpulse.streaming.failures import to_kafka
 from boxpulse.streaming.record_index import RecordIndex, stream_partition
@@ -67,15 +66,10 @@ class IngestTargets:
         return RecordIndex(spark, f"{self.messages.rstrip('/')}/_records")
 
 
-def stream_name(spark: SparkSession, checkpoint: str) -> str:
-    """The identity that a stream keeps over restarts; a checkpoint made anew in the same place has another."""
-    return json.loads(SharedFiles(spark, checkpoint).read("metadata"))["id"]
-
-
-def _at_once(writes: list[Callable[[], object]]) -> list:
+def _at_once(spark: SparkSession, writes: list[Callable[[], object]]) -> list:
     """Run independent writes side by side; the first error is raised once all have ended."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        started = [pool.submit(inheritable_thread_target(write)) for write in writes]
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
     return [write.result() for write in started]
 
 
@@ -93,7 +87,7 @@ def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int] | None, tar
                  epoch: int | None = None, complete_at: Dating | None = None) -> int | None:
     """Process one micro-batch of raw records; returns its number, or None when there is nothing new in it.
 
-    `epoch` counts the batches of `run` upwards (default: `batch_id`); one that was
+    `epoch` counts the batches of `run` upwards (default: `batch_id`, if that is a number); one that was
     finished before is not processed again. `batch_id` may be a callable that is
     asked for the number only once the batch is known to hold new records, or
     None for the next number of the run. `complete_at` gives the time from which on
@@ -132,7 +126,7 @@ def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int] | None, tar
                   lambda: state.write_batch(metrics, targets.metrics, run, number)]
         if targets.kafka_servers:
             writes.append(lambda: to_kafka(failures, targets.kafka_servers, targets.failure_topic))
-        ids, *_ = _at_once(writes)
+        ids, *_ = _at_once(spark, writes)
         index.table.add(ids, run, epoch, counters={numbers: number})
         return number
     finally:
@@ -153,7 +147,7 @@ def start_ingest(records: DataFrame, targets: IngestTargets, checkpoint: str, tr
     """
     def run(batch: DataFrame, epoch: int) -> None:
         number = (lambda: numbering(batch)) if numbering else None
-        ingest_batch(batch, number, targets, stream_name(batch.sparkSession, checkpoint), epoch, complete_at)
+        ingest_batch(batch, number, targets, state.stream_name(batch.sparkSession, checkpoint), epoch, complete_at)
 
     writer = (records.writeStream
               .foreachBatch(run)

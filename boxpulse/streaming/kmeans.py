@@ -105,7 +105,7 @@ class ModelUpdater:
             counts = K.device_cluster_counts(K.assign(vectors, centers)).select("mac", "cluster", "count").persist()
             overwrite_partitions(counts.withColumn("batch_id", F.lit(target).cast("long")), self.targets.counts, ("batch_id",))
             if self.targets.totals:
-                state.write_batch(counts, self.targets.totals, self.run, target)
+                state.add_counts(counts, self.targets.totals, self.run, target)
             counts.unpersist()
         finally:
             vectors.unpersist()
@@ -132,7 +132,7 @@ def start_stream_kmeans(records: DataFrame, targets: StreamKMeansTargets, checkp
 
 def seed_totals(stored_counts: DataFrame, totals: str) -> None:
     """Start running totals from stored per-batch counts (identical rows each count)."""
-    state.write_batch(K.cumulative_cluster_counts(stored_counts), totals, state.FOLDED, 0)
+    state.add_counts(K.cumulative_cluster_counts(stored_counts), totals, "stored", 0)
 
 
 def cluster_totals(spark: SparkSession, totals: str) -> DataFrame:

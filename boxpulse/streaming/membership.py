@@ -1,9 +1,13 @@
 """Streaming membership job: new devices and attribute values get weights as they appear.
 
+The stream itself remembers which keys it has seen, so a batch hands on only keys
+that are new to it, usually none, and only those are looked up in the stored
+tables. What a batch costs follows its records, not the size of those tables.
+
 A batch first writes the rows it is going to add to its own partition of a
-log, then appends them to the stored tables. A replayed batch takes its rows
-from that log and appends those that the tables still lack, so a stop between
-two writes neither loses a key nor adds one twice.
+log, then appends them to the stored tables, which remember the batch. A replayed
+batch takes its rows from that log and appends them where they are still
+lacking, so a stop between two writes neither loses a key nor adds one twice.
 """
 
 from __future__ import annotations
@@ -19,9 +23,9 @@ from boxpulse import schema as S
 from boxpulse.operators import membership as M
 from boxpulse.operators.parse import well_formed
 from boxpulse.plans.membership import DEVICE_KEY, WeightSumError, added_memberships, cluster_count_guard
-from boxpulse.sources.tables import append_table, read_if_exists
+from boxpulse.sources.tables import read_if_exists
+from boxpulse.sources.versions import VersionedTable
 from boxpulse.streaming import state
-from boxpulse.streaming.sources import unique_records
 
 ADDED_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -39,11 +43,11 @@ class MembershipTargets:
     attributes: str    # stored attribute memberships
     added: str         # log of the rows that streams added, partitioned by run and batch_id
 
-    def stored_devices(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.devices, S.DEVICE_MEMBERSHIP_SCHEMA)
+    def device_table(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, self.devices, S.DEVICE_MEMBERSHIP_SCHEMA, looked_up=("mac",))
 
-    def stored_attributes(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.attributes, S.ATTRIBUTE_MEMBERSHIP_SCHEMA)
+    def attribute_table(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, self.attributes, S.ATTRIBUTE_MEMBERSHIP_SCHEMA, looked_up=("value",))
 
 
 def read_added(spark: SparkSession, targets: MembershipTargets) -> DataFrame:
@@ -57,24 +61,26 @@ def _logged(spark: SparkSession, targets: MembershipTargets, run: str, number: i
     return log.where((F.col(state.RUN) == run) & (F.col(state.BATCH) == number)).select(*ADDED_SCHEMA.fieldNames())
 
 
-def _append_missing(rows: DataFrame, stored: DataFrame, key: list[str], path: str) -> None:
-    lacking = rows.join(stored.select(*key).distinct(), key, "left_anti").select(*stored.columns).persist()
-    try:
-        if not lacking.isEmpty():
-            append_table(lacking, path)
-    finally:
-        lacking.unpersist()
+def reported_keys(lines: DataFrame, columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS) -> DataFrame:
+    """(columnName, value) of the well-formed lines' devices (columnName `mac`) and attribute values, each once."""
+    return M.attribute_pairs(well_formed(lines), ("mac", *columns)).dropDuplicates()
+
 
+def _lacking(keys: DataFrame, table: VersionedTable, key: list[str]) -> DataFrame:
+    """Keys without a row in the table. The last column of `key` finds the few rows to look at."""
+    stored = table.holding(keys, key[-1])
+    return keys if stored is None else M.missing_keys(keys, stored, key)
 
-def extend_from_batch(batch: DataFrame, number: int, targets: MembershipTargets, run: str, k: int = 4, seed: int = 42,
-                      columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS) -> None:
-    """Give every device and attribute value of a batch that the stored tables lack k random weights."""
-    spark = batch.sparkSession
+
+def extend_from_keys(keys: DataFrame, number: int, targets: MembershipTargets, run: str, k: int = 4, seed: int = 42) -> None:
+    """Give each of the `reported_keys` that the stored tables lack k random weights. A run's numbers rise."""
+    spark = keys.sparkSession
+    devices, attributes = targets.device_table(spark), targets.attribute_table(spark)
     if _logged(spark, targets, run, number).isEmpty():
-        reports = well_formed(batch).select("mac", *columns).persist()
-        devices = M.init_memberships(M.new_devices(reports, targets.stored_devices(spark)), DEVICE_KEY, k, seed)
-        values = M.new_attribute_values(reports, targets.stored_attributes(spark), columns)
-        new = added_memberships(devices, M.init_memberships(values, M.ATTRIBUTE_KEY, k, seed)).persist()
+        macs = keys.where("columnName = 'mac'").select(F.col("value").alias("mac"))
+        new = added_memberships(
+            M.init_memberships(_lacking(macs, devices, DEVICE_KEY), DEVICE_KEY, k, seed),
+            M.init_memberships(_lacking(keys.where("columnName <> 'mac'"), attributes, M.ATTRIBUTE_KEY), M.ATTRIBUTE_KEY, k, seed)).persist()
         try:
             if new.isEmpty():
                 return
@@ -83,29 +89,29 @@ def extend_from_batch(batch: DataFrame, number: int, targets: MembershipTargets,
             state.write_batch(new, targets.added, run, number)
         finally:
             new.unpersist()
-            reports.unpersist()
     rows = _logged(spark, targets, run, number)
-    _append_missing(rows.where(F.col("kind") == "device"), targets.stored_devices(spark), DEVICE_KEY, targets.devices)
-    _append_missing(rows.where(F.col("kind") == "attribute"), targets.stored_attributes(spark), M.ATTRIBUTE_KEY,
-                    targets.attributes)
+    devices.append(rows.where("kind = 'device'"), run, number)
+    attributes.append(rows.where("kind = 'attribute'"), run, number)
 
 
 def start_stream_memberships(records: DataFrame, targets: MembershipTargets, checkpoint: str, k: int = 4, seed: int = 42,
-                             columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS, trigger: dict | None = None,
-                             dedup_delay: str = "7 days") -> StreamingQuery:
-    """Start the job; a stored table whose cluster count is neither 0 nor k is emptied first."""
+                             columns: tuple[str, ...] = S.ATTRIBUTE_FIELDS, trigger: dict | None = None) -> StreamingQuery:
+    """Start the job; a stored table whose cluster count is neither 0 nor k is emptied first.
+
+    A key that is removed from a stored table later gets no new weights from a
+    stream that has seen it; a new checkpoint looks at all keys again.
+    """
     cluster_count_guard(records.sparkSession, targets.devices, targets.attributes, k)
-    numbers, name = state.BatchNumbers(checkpoint), state.run_name(checkpoint)
 
-    def run(batch: DataFrame, epoch: int) -> None:
-        kept = batch.persist()
+    def run(keys: DataFrame, epoch: int) -> None:
+        kept = keys.persist()
         try:
             if not kept.isEmpty():
-                extend_from_batch(kept, numbers.of(kept.sparkSession, epoch), targets, name, k, seed, columns)
+                extend_from_keys(kept, epoch, targets, state.stream_name(kept.sparkSession, checkpoint), k, seed)
         finally:
             kept.unpersist()
 
-    return (unique_records(records, dedup_delay).writeStream.foreachBatch(run)
+    return (reported_keys(records, columns).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
             .start())

@@ -17,10 +17,6 @@ from boxpulse.sources.versions import Part, Version, VersionedTable
 from boxpulse.streaming.sources import KAFKA_OFFSET_BITS
 
 SCHEMA = T.StructType([T.StructField("record_id", T.LongType())])
-# Ids that are looked up by a filter; a session's `spark.sql.parquet.pushdown.inFilterThreshold`
-# must reach it for the Bloom filters to be asked.
-FEW = 1000
-BLOOM = {"parquet.bloom.filter.enabled#record_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 Ranges = dict[str, list[int]]
 
@@ -48,10 +44,10 @@ class RecordIndex:
     """The ids of all records that ingest jobs have finished with."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, SCHEMA)
+        self.table = VersionedTable(spark, path, SCHEMA, looked_up=("record_id",))
 
     def stored_among(self, records: DataFrame, ranges: Ranges, version: Version) -> DataFrame | None:
-        """Ids of `records` (which lie in `ranges`) that `version` of the index holds; None if no part can hold any."""
+        """Ids in `version` of the index, among them all that `records` (which lie in `ranges`) has; None if there are none."""
         parts = [p for p in version.parts if overlap(ranges, p.notes)]
         if not parts:
             return None
@@ -60,15 +56,11 @@ class RecordIndex:
         for name, (low, high) in held.items():
             within = within | ((stream_partition() == name) & F.col("record_id").between(low, high))
         asked = records.select("record_id").where(within)
-        few = [r["record_id"] for r in asked.limit(FEW + 1).collect()]
-        stored = self.table.read(parts=parts)
-        if len(few) <= FEW:
-            return stored.where(F.col("record_id").isin(few)) if few else None
-        return stored.join(asked, "record_id", "left_semi")
+        return self.table.holding(asked, "record_id", parts)
 
     def write(self, records: DataFrame, ranges: Ranges) -> Part:
         """Write the ids of a batch; they count once `table.add` makes them visible."""
-        return self.table.write(records.select("record_id").sortWithinPartitions("record_id"), notes=ranges, options=BLOOM)
+        return self.table.write(records.select("record_id").sortWithinPartitions("record_id"), notes=ranges)
 
     def compact(self) -> Version:
-        return self.table.compact(merge=lambda ids: ids.sort("record_id"), notes=joined, options=BLOOM)
+        return self.table.compact(merge=lambda ids: ids.sort("record_id"), notes=joined)

@@ -2,22 +2,24 @@
 
 Every checkpoint is a run of its own. What a run's batch writes lies in the
 partition (run, batch_id): a replayed batch rewrites only itself, and another
-checkpoint writing to the same table never touches it.
+checkpoint writing to the same table never touches it. Counts that add up to
+running totals go to a table with versions, which remembers each run's last batch.
 """
 
 from __future__ import annotations
 
+import json
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxpulse.sources.tables import overwrite_partitions, read_if_exists, replace_table
+from boxpulse.sources.tables import overwrite_partitions, read_if_exists
+from boxpulse.sources.versions import FAN_IN, SharedFiles, VersionedTable
 
 RUN = "run"
 BATCH = "batch_id"
-FOLDED = "folded"
 
 BATCH_LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("seq", T.LongType())])
 
@@ -27,14 +29,19 @@ def run_name(checkpoint: str) -> str:
     return "r" + sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
 
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that a stream keeps over restarts; a checkpoint made anew in the same place has another."""
+    return json.loads(SharedFiles(spark, checkpoint).read("metadata"))["id"]
+
+
 def write_batch(df: DataFrame, path: str, run: str, number: int) -> None:
     """Write one batch's rows to their own partition, replacing an earlier attempt."""
     overwrite_partitions(df.withColumns({RUN: F.lit(run), BATCH: F.lit(int(number)).cast("long")}), path, (RUN, BATCH))
 
 
-def _totals_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    parts = [T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
-    return read_if_exists(spark, path, T.StructType([*schema.fields, *parts]))
+def add_counts(counts: DataFrame, path: str, run: str, number: int) -> None:
+    """Add a batch's counts to a table of totals. A run's numbers rise; a batch that is there already adds nothing."""
+    VersionedTable(counts.sparkSession, path, counts.schema).append(counts, run, number)
 
 
 def _merge(rows: DataFrame, schema: T.StructType, keys: list[str], maxima: tuple[str, ...]) -> DataFrame:
@@ -44,21 +51,13 @@ def _merge(rows: DataFrame, schema: T.StructType, keys: list[str], maxima: tuple
 
 def current(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], maxima: tuple[str, ...] = ()) -> DataFrame:
     """Running totals: per key, the batches' counts added up and `maxima` kept."""
-    return _merge(_totals_table(spark, path, schema), schema, keys, maxima)
+    return _merge(VersionedTable(spark, path, schema).read(), schema, keys, maxima)
 
 
-def fold(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], maxima: tuple[str, ...] = ()) -> None:
-    """Merge the totals of all but each run's newest batch into one partition.
-
-    Run it now and then while no stream writes to the table. The newest batch
-    stays apart, because a restart may replay it.
-    """
-    rows = _totals_table(spark, path, schema)
-    newest = rows.where(F.col(RUN) != FOLDED).groupBy(RUN).agg(F.max(BATCH).alias("newest"))
-    marked = rows.join(F.broadcast(newest), RUN, "left")
-    last = F.coalesce(F.col(BATCH) == F.col("newest"), F.lit(False))
-    folded = _merge(marked.where(~last), schema, keys, maxima).withColumns({RUN: F.lit(FOLDED), BATCH: F.lit(0).cast("long")})
-    replace_table(spark, folded.unionByName(marked.where(last).drop("newest")), path, partition_by=(RUN, BATCH))
+def fold(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], maxima: tuple[str, ...] = (),
+         fan_in: int = FAN_IN) -> None:
+    """Add up the counts of small neighbouring batches, so that reading stays cheap. It may run beside streams."""
+    VersionedTable(spark, path, schema).compact(fan_in, merge=lambda rows: _merge(rows, schema, keys, maxima))
 
 
 class BatchNumbers:

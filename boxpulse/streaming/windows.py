@@ -41,7 +41,7 @@ def start_failure_windows(records: DataFrame, table: str, checkpoint: str, trigg
     """Keep the counts behind `read_failure_windows` current after every batch.
 
     A batch writes only its own counts, so late reports still reach their hour,
-    and a replayed batch rewrites what it wrote. `state.fold` merges old batches.
+    and a replayed batch adds nothing. `state.fold` merges old batches.
     """
     numbers, name = state.BatchNumbers(checkpoint), state.run_name(checkpoint)
 
@@ -49,7 +49,7 @@ def start_failure_windows(records: DataFrame, table: str, checkpoint: str, trigg
         counts = device_hours(batch).persist()
         try:
             if not counts.isEmpty():
-                state.write_batch(counts, table, name, numbers.of(batch.sparkSession, epoch))
+                state.add_counts(counts, table, name, numbers.of(batch.sparkSession, epoch))
         finally:
             counts.unpersist()
 

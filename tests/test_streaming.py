@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from boxpulse import schema as S
 from boxpulse.operators import kmeans as K
 from boxpulse.operators import parse as P
+from boxpulse.sources import versions as V
+from boxpulse.sources.versions import VersionedTable
 from boxpulse.streaming import failures as FJ
 from boxpulse.streaming import ingest as IJ
 from boxpulse.streaming import kmeans as SK
@@ -268,7 +270,7 @@ def test_record_index_finds_stored_ids_among_many_and_few(spark, tmp_path, monke
     ranges = RI.joined([{str(n >> 40): [n, n]} for n in asked])
     for compacted in (False, True):
         for few in (1000, 2):
-            monkeypatch.setattr(RI, "FEW", few)
+            monkeypatch.setattr(V, "FEW_KEYS", few)
             found = index.stored_among(ids(*asked), ranges, index.table.current())
             assert {r[0] for r in found.distinct().collect()} & set(asked) == {n for n, stored in asked.items() if stored}
         index.table.compact(fan_in=2, notes=RI.joined)
@@ -289,16 +291,37 @@ def test_totals_survive_replays_second_runs_and_folding(spark, tmp_path):
     path, keys = str(tmp_path / "totals"), ["mac", "cluster"]
     batch = spark.createDataFrame([("a", 1, 2), ("b", 1, 1)], S.CLUSTER_COUNT_SCHEMA)
     for run, number in (("one", 0), ("one", 1), ("one", 1), ("two", 0)):
-        state.write_batch(batch, path, run, number)
+        state.add_counts(batch, path, run, number)
     expected = [("a", 1, 6), ("b", 1, 3)]
     read = lambda: sorted(tuple(r) for r in state.current(spark, path, S.CLUSTER_COUNT_SCHEMA, keys).collect())
     assert read() == expected
-    state.fold(spark, path, S.CLUSTER_COUNT_SCHEMA, keys)
+    before = VersionedTable(spark, path, S.CLUSTER_COUNT_SCHEMA).read()
+    state.fold(spark, path, S.CLUSTER_COUNT_SCHEMA, keys, fan_in=2)
     assert read() == expected
-    state.write_batch(batch, path, "one", 1)  # the newest batch may still be replayed
+    assert before.count() == 6 and VersionedTable(spark, path, S.CLUSTER_COUNT_SCHEMA).read().count() == 2
+    state.add_counts(batch, path, "one", 1)  # the newest batch may still be replayed
     assert read() == expected
 
 
+def test_totals_are_folded_beside_a_running_stream(spark, tmp_path, monkeypatch):
+    path, keys = str(tmp_path / "totals"), ["mac", "cluster"]
+    batch = spark.createDataFrame([("a", 1, 2), ("b", 1, 1)], S.CLUSTER_COUNT_SCHEMA)
+    for number in range(4):
+        state.add_counts(batch, path, "run", number)
+    merge = state._merge
+
+    def merge_while_a_batch_arrives(*args):
+        state.add_counts(batch, path, "run", 4)
+        return merge(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(state, "_merge", merge_while_a_batch_arrives)
+        state.fold(spark, path, S.CLUSTER_COUNT_SCHEMA, keys)
+    totals = state.current(spark, path, S.CLUSTER_COUNT_SCHEMA, keys)
+    assert sorted(tuple(r) for r in totals.collect()) == [("a", 1, 10), ("b", 1, 5)]
+    assert VersionedTable(spark, path, S.CLUSTER_COUNT_SCHEMA).read().count() == 4
+
+
 def test_batches_can_be_numbered_by_their_records(spark, day_files, tmp_path):
     _, files = day_files
     landing, targets = str(tmp_path / "in"), targets_in(str(tmp_path / "out"))
@@ -327,15 +350,34 @@ def test_failure_windows_survive_a_restart_and_count_devices_once(spark, day_fil
 
 def test_stream_memberships_add_each_key_once_after_a_stop_between_writes(spark, day_files, tmp_path):
     lines, _ = day_files
+    keys = SM.reported_keys(lines)
     targets = SM.MembershipTargets(*[str(tmp_path / n) for n in ("devices", "attributes", "added")])
-    SM.extend_from_batch(lines, 0, targets, "run", seed=5)
+    SM.extend_from_keys(keys, 0, targets, "run", seed=5)
     whole = SM.read_added(spark, targets).collect()
-    devices = targets.stored_devices(spark).collect()
-    assert devices and len(whole) == len(devices) + targets.stored_attributes(spark).count()
+    devices = targets.device_table(spark).read().collect()
+    assert devices and len(whole) == len(devices) + targets.attribute_table(spark).read().count()
     # the job stopped after it logged the batch and appended only the devices
     stopped = SM.MembershipTargets(targets.devices, str(tmp_path / "lacking"), targets.added)
-    SM.extend_from_batch(lines, 0, stopped, "run", seed=5)
-    assert_same_rows(stopped.stored_attributes(spark).collect(), targets.stored_attributes(spark).collect())
-    assert_same_rows(targets.stored_devices(spark).collect(), devices)
-    SM.extend_from_batch(lines, 1, targets, "run", seed=5)
+    SM.extend_from_keys(keys, 0, stopped, "run", seed=5)
+    assert_same_rows(stopped.attribute_table(spark).read().collect(), targets.attribute_table(spark).read().collect())
+    assert_same_rows(targets.device_table(spark).read().collect(), devices)
+    SM.extend_from_keys(keys, 1, targets, "run", seed=5)
     assert_same_rows(SM.read_added(spark, targets).collect(), whole)
+
+
+def test_stream_memberships_look_up_only_keys_new_to_the_stream(spark, day_files, tmp_path, monkeypatch):
+    lines, files = day_files
+    landing, asked = str(tmp_path / "in"), []
+    holding = VersionedTable.holding
+    monkeypatch.setattr(VersionedTable, "holding", lambda table, keys, column, parts=None: (
+        asked.extend(r[0] for r in keys.select(column).collect()), holding(table, keys, column, parts))[1])
+    targets = SM.MembershipTargets(*[str(tmp_path / n) for n in ("devices", "attributes", "added")])
+    for upto in (3, len(files)):
+        feed(files, landing, upto)
+        drain(SM.start_stream_memberships(record_stream(spark, landing, max_files_per_trigger=3), targets, str(tmp_path / "ckpt"),
+                                          trigger={"availableNow": True}))
+    keys = {(r["columnName"], r["value"]) for r in SM.reported_keys(lines).collect()}
+    assert len(asked) == len(keys)   # every key once, however many batches report it
+    added = SM.read_added(spark, targets)
+    assert {("mac", r["mac"]) if r["kind"] == "device" else (r["columnName"], r["value"]) for r in added.collect()} == keys
+    assert added.count() == 4 * len(keys)

@@ -6,6 +6,7 @@ import glob
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxpulse import schema as S
@@ -16,6 +17,8 @@ from boxpulse.plans import queries as Q
 from boxpulse.plans.compaction import compact_messages
 from boxpulse.plans.kmeans import kmeans_training, read_users
 from boxpulse.sources.tables import nest_messages
+from boxpulse.sources.versions import VersionedTable, read_stored
+from boxpulse.streaming import ingest as IJ
 
 from tests.helpers import assert_same_rows, data_dir, flat_frame
 
@@ -29,9 +32,18 @@ def test_compaction_keeps_each_distinct_report_once_in_few_files(spark, tmp_path
     nested.unionByName(no_third).repartition(6).write.parquet(table)
     first = compact_messages(spark, table).collect()
     assert Counter((r["mac"], r["counter"]) for r in first) == {("a", None): 1, ("A", None): 1, ("a", 1): 1}
-    assert len(glob.glob(f"{table}/*.parquet")) == 1
+    assert len(read_stored(spark, table).inputFiles()) == 1
     assert_same_rows(compact_messages(spark, table).collect(), first)
-    assert spark.read.parquet(table).columns == list(S.STRUCT_NAMES)
+    assert read_stored(spark, table).columns == list(S.STRUCT_NAMES)
+
+
+def test_compaction_refuses_the_table_of_an_ingest_stream(spark, tmp_path):
+    targets = IJ.IngestTargets(*[str(tmp_path / n) for n in ("messages", "rejects", "failures", "metrics")])
+    IJ.ingest_batch(Q.lines(spark, data_dir("sf0.001")), 0, targets)
+    stored = IJ.read_messages(spark, targets).count()
+    with pytest.raises(ValueError, match="compact_ingest_table"):
+        compact_messages(spark, targets.messages)
+    assert IJ.read_messages(spark, targets).count() == stored
 
 
 def test_named_table_is_created_then_appended_to(spark):
@@ -63,10 +75,21 @@ def test_membership_refresh_adds_new_keys_once_and_keeps_stored_rows(spark, tmp_
     assert {(r["columnName"], r["value"]) for r in added if r["kind"] == "attribute"} == new_values
     assert len(added) == 4 * (len(new_macs) + len(new_values))
     for name, path in tables.items():
-        assert stored[name].exceptAll(spark.read.parquet(path)).isEmpty()
+        assert stored[name].exceptAll(read_stored(spark, path)).isEmpty()
+        assert read_stored(spark, path).count() > stored[name].count()
     assert MJ.membership_refresh(spark, messages, *tables.values(), k=4, seed=3).isEmpty()
 
 
+def test_snapshot_of_a_table_with_versions_copies_nothing(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    messages = VersionedTable(spark, str(tmp_path / "messages"), S.MESSAGE_SCHEMA)
+    messages.append(spark.read.parquet(f"{folder}/stb_messages.parquet"))
+    before = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/boxpulse/snapshot/*"))
+    added = MJ.membership_refresh(spark, messages, str(tmp_path / "q"), str(tmp_path / "j"), k=4, seed=3)
+    assert {r["mac"] for r in added.collect()} - {None} == {r["mac"] for r in Q.distinct_devices(spark, folder).collect()}
+    assert set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/boxpulse/snapshot/*")) == before
+
+
 def test_kmeans_training_stores_counts_that_agree_with_its_centres(spark, tmp_path):
     flat = Q.messages(spark, data_dir("sf0.001"))
     result = kmeans_training(spark, flat, str(tmp_path), k=3)
