@@ -15,10 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Counters that rise with trouble on the line or in the decoder; below 0 means unknown.
-TROUBLE_METRICS = ("linkFaults", "lost", "restored", "overflow", "underflow", "mdiDf", "mdiMlr", "vidDecodeErrors",
-                   "vidDataErrors", "audDataErrors", "bufUnderruns", "bufOverruns")
-HISTORY = ("failure_share", "activity", "received_level", *[f"{m}_level" for m in TROUBLE_METRICS])
+from boxpulse import schema as S
+
+# Every quality metric and feature counts; the training decides which of them tell.
+METRICS = tuple(dict.fromkeys(S.QUALITY_METRICS + S.FEATURES))
+HISTORY = ("failure_share", "activity", *[f"{m}_level" for m in METRICS])
 
 # Reports at the overall failure share that every device's own share is mixed with.
 PRIOR_REPORTS = 2.0
@@ -36,8 +37,7 @@ def device_history(reports: DataFrame, failure_share: float) -> DataFrame:
     return reports.groupBy("mac").agg(
         ((failures + PRIOR_REPORTS * failure_share) / (n + PRIOR_REPORTS)).alias("failure_share"),
         F.log1p(n.cast("double")).alias("activity"),
-        _level("received").alias("received_level"),
-        *[_level(m).alias(f"{m}_level") for m in TROUBLE_METRICS],
+        *[_level(m).alias(f"{m}_level") for m in METRICS],
     )
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxpulse.operators.forecast import failure_forecast
+from boxpulse.plans import queries as Q
 
-from tests.helpers import flat_frame
+from tests.helpers import data_dir, flat_frame
 
 CUT = dt.datetime(2026, 10, 8, tzinfo=dt.timezone.utc)
 
@@ -39,3 +41,20 @@ def test_without_failures_to_learn_from_risk_is_the_failure_share(spark):
     quiet = [report("a", -1), {"mac": "b", "serverDate": CUT - dt.timedelta(days=5)}, {"mac": "c"}]
     assert risks(failure_forecast(flat_frame(spark, quiet), CUT)) == {"a": 0.0, "b": 0.0}
     assert risks(failure_forecast(flat_frame(spark, []), CUT)) == {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_failing_devices_rank_first_in_the_week_to_come(spark, folder):
+    """The chance that a device failing after the cut has the higher risk, ties counted half."""
+    flat = Q.messages(spark, data_dir(folder))
+    share = F.avg((F.coalesce("bufUnderruns", F.lit(0)) > 0).cast("double"))
+    past = flat.where((F.col("serverDate") < F.lit(CUT)) & F.col("mac").isNotNull()).groupBy("mac").agg(share.alias("share"))
+    week = flat.where((F.col("serverDate") >= F.lit(CUT)) & (F.col("serverDate") < F.lit(CUT + dt.timedelta(days=7)))).groupBy("mac").agg(
+        F.max(F.coalesce("bufUnderruns", F.lit(0)) > 0).alias("failed"))
+    rows = failure_forecast(flat, CUT).join(past, "mac").join(week, "mac").toPandas()
+
+    def ranked(column):
+        places, failed = rows[column].rank(), rows["failed"]
+        return (places[failed].sum() - failed.sum() * (failed.sum() + 1) / 2) / (failed.sum() * (~failed).sum())
+
+    assert ranked("risk") >= 0.8 and ranked("risk") > ranked("share")
