@@ -1,7 +1,7 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Each source sends its documents in a shuffled order, again from the start when
-it runs out, in packets of a few words. A packet's virtual finish time is the
+it runs out, in packets of a few words, at most a sixteenth of its target. A packet's virtual finish time is the
 words its source has sent so far, divided by the source's target. Packets are
 taken in the order of their finish times until the total budget is reached, so
 every source ends within about a packet of its target, whatever the length of
@@ -21,6 +21,8 @@ from boxpulse.llm.blocks import stored
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
+# Words of a packet: a share of its source's target, so that small sources come near theirs too, up to a limit.
+PACKETS = 16
 PACKET_WORDS = 256
 # The virtual time until which packets queue.
 LAST_MOMENT = 2
@@ -73,27 +75,38 @@ def running_total(df: DataFrame, group: list[str], bucket: Column, order: list[C
         "__bucket", "__b", "__before", *[f"__{g}" for g in group])
 
 
+# What tells rows apart besides their number: a hash of id, source and text, in 96 bits.
+KEY = ["key", "check"]
+
+
+def row_key() -> list[Column]:
+    return [F.xxhash64("doc_id", "source", "text").alias("key"), F.hash("text", "source", "doc_id").alias("check")]
+
+
 def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies, taken) for every document.
+    """(doc_id, source, size, source_size, target, copies, taken, key, check, number) for every row.
 
     taken is how many words of the document the mix takes, repeats counted, and
-    copies how many copies these fill; the last copy may be cut. Rows that
-    repeat a doc_id, null included, are one document. Documents without words
-    are taken once. The same seed gives the same mix.
+    copies how many copies these fill; the last copy may be cut. Every row is a
+    document of its own, also if its doc_id is null or repeated; `number` tells rows
+    with the same id, source and text apart. Documents without words are taken
+    once. The same seed gives the same mix.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count().alias("size")).groupBy("doc_id").agg(
-        F.max_by(F.struct("source", "size"), F.struct("size", "source")).alias("row")).select(
-        "doc_id", "row.*", F.xxhash64(F.lit(seed), "doc_id").alias("place")), "sizes")
+    rows = docs.select("doc_id", "source", word_count().alias("size"), *row_key()).groupBy("doc_id", "source", "size", *KEY).count()
+    sizes = stored(rows.select("doc_id", "source", "size", *KEY, F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("number"))
+                   .withColumn("place", F.xxhash64(F.lit(seed), *KEY, "number")), "sizes")
     buckets = max(MIN_BUCKETS, sizes.count() // BUCKET_ROWS)
     targets = stored(target_sizes(sizes, weights, max_copies), "targets")
     share = F.least((F.col("place") / 2.0 ** 64 + 0.5) * buckets, F.lit(buckets - 1.0)).cast("long")
-    sent = running_total(sizes, ["source"], share, [F.col("place"), F.col("doc_id")], "size", "sent")
+    order = [F.col(c) for c in ("place", *KEY, "number")]
+    sent = running_total(sizes, ["source"], share, order, "size", "sent")
     sent = sent.join(F.broadcast(targets) if targets.count() <= 1_000_000 else targets,
                      sent["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     # copy c, packet p: words of the document up to the packet's end, and of the source before the document
-    packets = sent.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1))).alias("copy")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(PACKET_WORDS).cast("long"))).alias("start"))
-    end = F.least(F.col("start") + PACKET_WORDS, F.col("size"))
+    packets = sent.withColumn("packet", F.greatest(F.lit(1), F.least(F.lit(PACKET_WORDS), F.floor(F.col("target") / PACKETS))).cast("long"))
+    packets = packets.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1))).alias("copy")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.col("packet"))).alias("start"))
+    end = F.least(F.col("start") + F.col("packet"), F.col("size"))
     before = F.col("copy") * F.col("source_size") + F.col("sent") - F.col("size")
     packets = packets.withColumns({"words": end - F.col("start"),
                                    "finish": F.coalesce(F.try_divide(before + end, F.col("target")), F.lit(0.0))})
@@ -101,11 +114,11 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, max_
     # that are not taken, and a large source with a small target has many of them.
     packets = packets.filter(F.col("finish") <= LAST_MOMENT)
     queued = running_total(packets, [], F.floor(F.col("finish") * buckets).cast("long"),
-                           [F.col(c) for c in ("finish", "place", "doc_id", "copy", "start")], "words", "total")
+                           [F.col("finish"), *order, F.col("copy"), F.col("start")], "words", "total")
     budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    taken = queued.filter(F.col("total") <= budget).groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("words"))
-    return sent.join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken")).withColumn(
+    taken = queued.filter(F.col("total") <= budget).groupBy(*KEY, "number").agg(F.sum("words").alias("words"))
+    return sent.join(taken, [*KEY, "number"], "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("words", F.lit(0)).alias("taken"), *KEY, "number").withColumn(
         "copies", F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.try_divide("taken", "size"))).cast("int"))
 
 
@@ -119,12 +132,16 @@ def first_words(text: Column, count: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its columns and the number of the copy.
 
-    The last copy of a document may end early; other columns stay as they are.
+    The last copy of a document may end early; other columns stay as they are,
+    but for one that is called `copy`, which gives way to that number.
     """
+    names = [*KEY, "number"]
     plan = mix(docs, **options).filter("copies > 0").select(
-        F.col("doc_id").alias("__id"), F.col("copies").alias("__copies"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    first = docs.dropDuplicates(["doc_id"])
-    copies = first.join(plan.hint("shuffle_hash"), first["doc_id"].eqNullSafe(F.col("__id"))).select(
+        *[F.col(c).alias(f"__{c}") for c in names], F.col("copies").alias("__copies"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    kept = docs.select("*", *[c.alias(f"__{name}") for c, name in zip(row_key(), KEY)])
+    equal = W.partitionBy("__key", "__check").orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    kept = kept.withColumn("__number", F.row_number().over(equal))
+    copies = kept.join(plan.hint("shuffle_hash"), [f"__{c}" for c in names]).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "copy"], "__size", "__taken",
         F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy"))
     left = F.col("__taken") - (F.col("copy") - 1) * F.col("__size")

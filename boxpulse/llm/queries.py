@@ -59,13 +59,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def personal_data_surrogates(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
+def personal_data_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Each document's text with personal data and secrets replaced, and how many were found of each kind.
 
-    A caller that publishes the texts passes a key of its own.
+    Without a `key` it is the session's, or a random one.
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.with_surrogates(docs, key).select("doc_id", "surrogates.*")
+    return surrogates.with_surrogates(docs, key or surrogates.secret_key(spark)).select("doc_id", "surrogates.*")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

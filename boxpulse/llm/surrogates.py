@@ -14,12 +14,13 @@ original, is replaced by the next candidate.
 from __future__ import annotations
 
 import re
+import secrets
 from collections import Counter
 from hashlib import blake2b
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxpulse.llm.blocks import with_text_result
@@ -208,6 +209,15 @@ class Surrogates:
         return text
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The session's setting `spark.boxpulse.surrogateKey`, or else a random key that is not kept.
+
+    Who knows the key can turn surrogates back, so it belongs in neither code nor
+    data. Set it only where several runs must give the same surrogates.
+    """
+    return spark.conf.get("spark.boxpulse.surrogateKey", None) or secrets.token_hex(32)
+
+
 def with_surrogates(docs: DataFrame, key: str, name: str = "surrogates") -> DataFrame:
     """`docs` with a struct column `name`: the rewritten text and the number of entities of each kind.
 

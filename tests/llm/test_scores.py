@@ -104,6 +104,30 @@ def test_sources_end_at_their_targets(spark):
     assert words == sum(taken.values())
 
 
+def test_small_sources_end_at_their_targets(spark):
+    docs = [(i, "w " * 100, f"s{i:03d}") for i in range(600)]
+    for r in X.mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect():
+        assert r["target"] == pytest.approx(50 * (1 + int(r["source"][1:]) % 3))
+        assert abs(r["taken"] - r["target"]) <= 0.1 * r["target"]
+
+
+def test_mix_keeps_every_row_without_or_with_the_same_id(spark):
+    texts = [f"text {i}" for i in range(20)] + ["again and again"] * 5
+    docs = spark.createDataFrame([(None if i % 2 else 7, t, "s", i) for i, t in enumerate(texts)], "doc_id long, text string, source string, row int")
+    got = X.mixed_documents(docs).collect()
+    assert sorted((r["row"], r["text"], r["copy"]) for r in got) == [(i, t, 1) for i, t in enumerate(texts)]
+    assert X.mix(docs).count() == 25
+
+
+def test_surrogates_need_a_key_that_is_not_in_the_code(spark):
+    assert surrogates.secret_key(spark) != surrogates.secret_key(spark)
+    spark.conf.set("spark.boxpulse.surrogateKey", "made up for the test")
+    try:
+        assert surrogates.secret_key(spark) == "made up for the test"
+    finally:
+        spark.conf.unset("spark.boxpulse.surrogateKey")
+
+
 def test_quality_metrics_and_exact_bounds():
     text = "one two three\none two three\n\n \nfour # five | one two three"
     words = text.split()
