@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from boxpulse.llm import decontamination, mixing, simhash, surrogates, toxicity
 from boxpulse.llm.blocks import stored
 
-# Keys the surrogates of this corpus; a published corpus needs a secret of its own.
-SURROGATE_KEY = "corpus"
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain, trained on the labels table, finds toxic go."""
@@ -31,8 +28,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Personal data and secrets get surrogates."""
-    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+    """Personal data and secrets get surrogates, under the session's secret key or a random one."""
+    return surrogates.replace_personal_data(docs, surrogates.secret_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
