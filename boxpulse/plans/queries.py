@@ -21,6 +21,7 @@ from boxpulse.operators import parse as P
 from boxpulse.operators import profile as R
 from boxpulse.operators import refine as RF
 from boxpulse.operators import stream_update as U
+from boxpulse.operators import viewing as VW
 from boxpulse.operators.forecast import failure_forecast
 from boxpulse.plans.kmeans import kmeans_training as train_kmeans
 from boxpulse.plans.kmeans import read_users
@@ -173,6 +174,16 @@ def failure_rate_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return R.failure_rate_by_device(messages(spark, folder))
 
 
+def viewing_sessions(spark: SparkSession, folder: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """What each device watched: its sessions per channel, with their length and playback failures."""
+    return VW.viewing_sessions(messages(spark, folder), gap)
+
+
+def failure_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """What failing reports have in common, over every combination of the categorical fields."""
+    return VW.failure_combinations(messages(spark, folder))
+
+
 def device_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.device_failure_trend(messages(spark, folder))
 
