@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -20,6 +21,7 @@ from boxpulse.streaming import ingest as IJ
 from boxpulse.streaming import kmeans as SK
 from boxpulse.streaming import membership as SM
 from boxpulse.streaming import record_index as RI
+from boxpulse.streaming import silence as SL
 from boxpulse.streaming import state
 from boxpulse.streaming import windows as SW
 from boxpulse.streaming.sources import record_stream
@@ -381,3 +383,27 @@ def test_stream_memberships_look_up_only_keys_new_to_the_stream(spark, day_files
     added = SM.read_added(spark, targets)
     assert {("mac", r["mac"]) if r["kind"] == "device" else (r["columnName"], r["value"]) for r in added.collect()} == keys
     assert added.count() == 4 * len(keys)
+
+
+def test_silences_do_not_depend_on_order_restarts_or_copies(spark, day_files, tmp_path):
+    lines, files = day_files
+    limit = dt.timedelta(hours=30)
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "heard"), str(tmp_path / "ckpt")
+    os.makedirs(landing)
+    for half in (files[1::2] + files[:1], files[::2]):   # odd days first, one day twice
+        for _, f in half:
+            shutil.copy(f, f"{landing}/{len(os.listdir(landing))}.parquet")
+        drain(SL.start_silence_watch(record_stream(spark, landing, max_files_per_trigger=5), table, ckpt, trigger={"availableNow": True}))
+        SL.compact_silence_watch(spark, table)
+    newest = lines.agg(F.max("received_at")).first()[0]
+    times = {}
+    for r in P.well_formed(lines, keep=("received_at",)).select("mac", "received_at").collect():
+        times.setdefault(r["mac"], set()).add(r["received_at"])
+    expected = []
+    for mac, heard in times.items():
+        heard = sorted(heard)
+        expected += [(mac, a, b) for a, b in zip(heard, [*heard[1:], None]) if (b or newest) - a > limit]
+    assert expected and any(b is None for _, _, b in expected)
+    assert_same_rows(SL.read_silences(spark, table, limit).collect(), expected)
+    with pytest.raises(ValueError, match="an hour"):
+        SL.read_silences(spark, table, dt.timedelta(minutes=5))
