@@ -26,13 +26,18 @@ from pyspark.sql import functions as F
 from boxpulse.llm.blocks import with_text_result
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w+-][\w.+-]{0,63})@((?:[A-Za-z0-9-]+\.)+)([A-Za-z]{2,})")
-# A dotted address, a card number, or a phone number: in groups of three or four digits; international; with a leading
+# A book number, which stays; a bank account (IBAN); a dotted address; a card number, which begins with an issuer's digits, as
+# timestamps and bar codes do not; or a phone number: in groups of three or four digits; international; with a leading
 # zero, which dates have too; or national with pairs of digits at the end.
-NUMBER = re.compile(r"(?<![\w.])(?:(?P<address>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})"
+NUMBER = re.compile(r"(?<![\w.])(?:(?P<book>ISBN(?:-1[03])?:? ?\d[\d -]{8,15}[\dX])"
+                    r"|(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
+                    r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>(?:[3-6]\d{12,18}|2[2-7]\d{14})|(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3})"
                     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}"
                     r"|\+\d(?:[ ./()-]{0,2}\d){7,14}"
-                    r"|(?<!\d[/-])(?!\d\d([./ -])\d\d?\4\d{4}(?!\d))\(?0\d(?:[ ./()-]{0,2}\d){6,11}"
+                    r"|(?<!\d[/-])(?!\d\d(?P<mark>[./ -])\d\d?(?P=mark)\d{4}(?!\d))\(?0\d(?:[ ./()-]{0,2}\d){6,11}"
                     r"|(?:8[ -]?)?(?:\(\d{3}\)|\d{2,3})[ .-]?\d{3}[ .-]\d\d[ .-]\d\d))(?![\w]|\.\d)")
+# Not a phone number: thousands in groups, which begin with one or two digits or are round, and rows of years.
+QUANTITY = re.compile(r"\d\d?([ .])\d{3}(?:\1\d{3})+|\d{3}([ .])\d{3}(?:\2\d{3})*(?<=00)|(?:1[5-9]|20)\d\d(?:[ .-](?:1[5-9]|20)\d\d)+")
 # A country code, which ends at a separator or as the numbering plan says.
 COUNTRY = re.compile(r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
 SECRET = re.compile(r"((?:token|secret|passw(?:or)?d|api[_-]?key)\s*[=:]\s*[\"']?)([\w+/=.-]{8,})", re.IGNORECASE)
@@ -43,6 +48,13 @@ TITLE = re.compile(r"\b(?:(Mr|Herrn?|Señor|Monsieur|г-н)|(?:Mrs|Ms|Miss|Frau|
 # A capitalised word before another one, with or without an initial between them.
 PAIR = re.compile(rf"\b({NAME})(?= (?:[^\W\d_a-z]\. ?)?({NAME}))")
 MENTION = re.compile(rf"\b{NAME}")
+BEFORE = re.compile(r"(\w+)\.? \Z")
+TITLES = set("Mr Mrs Ms Miss Herr Herrn Frau Señor Señora Monsieur Madame Dr Prof".split())
+# Surnames that are also months or days; without a title or given name before them, they are taken for those.
+CALENDAR = set("January February March April May June July August September October November December Monday Tuesday Wednesday Thursday "
+               "Friday Saturday Sunday Januar Februar März Mai Juni Juli Oktober Dezember Montag Dienstag Mittwoch Donnerstag Freitag "
+               "Samstag Sonntag".split())
+HAN = re.compile("[\u4e00-\u9fff]+")
 # Common given names that are hardly ever words or places.
 KNOWN = {name: gender for gender, names in {
     "male": "Adam Alexander Alfred Andreas Andrew Anthony Antonio Antoine Bernard Bernd Brian Carlos Charles Christian Christopher Claude "
@@ -65,15 +77,18 @@ GIVEN = {
     ("female", "latin"): "Anna Berta Clara Diana Elena Fiona Greta Helen Irene Julia Karin Laura Maria Nina Olga Petra Rosa Sofia Tanja Vera".split(),
     ("male", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев".split(),
     ("female", "cyrillic"): "Алина Вера Галина Дарья Елена Жанна Зоя Ирина Ксения Лидия".split(),
+    ("male", "han"): "伟 强 磊 军 勇 涛 杰 鹏 浩 刚".split(),
+    ("female", "han"): "芳 娜 敏 静 丽 艳 娟 霞 婷 雪".split(),
 }
 SURNAME = {
     "latin": ("Ander Berg Carl Dal Eng Fors Gran Hall Jung Kell Lind Mar Nord Oster Palm Quist Rosen Sand Thor West".split(),
               "berg by dal feld gren holm land mann stad stein ton wald".split()),
     "cyrillic": ("Бел Вол Гор Дым Зим Кар Лес Мор Нов Пол".split(), "ов ин ев ский".split()),
+    "han": ("王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙".split(), "文 宁 安 华 明 平 云 林 晨 乐 思 佳".split()),
 }
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX = ("0123456789abcdef",)
-KINDS = ("email", "phone", "address", "card", "secret", "name")
+KINDS = ("email", "phone", "address", "card", "secret", "name", "account")
 ROUNDS = 6
 # Candidates of one length before a secret or mailbox gets longer ones.
 SAME_LENGTH = 1000
@@ -104,6 +119,12 @@ def checksum(digits: str) -> int:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10
 
 
+def account_remainder(account: str) -> int:
+    """The remainder by which an IBAN's check digits are right: 1."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(ch, 36)) for ch in plain[4:] + plain[:4])) % 97
+
+
 class Surrogates:
     """The surrogates of one document."""
 
@@ -136,7 +157,11 @@ class Surrogates:
             self.key, f"secret{n or ''}", t + "a" * (n // SAME_LENGTH), classes))
 
     def number(self, m: re.Match) -> str:
-        """The country code of a phone number stays."""
+        """The country codes of phone numbers and accounts stay, and so do numbers that only look like personal data."""
+        if m["book"] or m["phone"] and QUANTITY.fullmatch(m[0]):
+            return m[0]
+        if m["account"]:
+            return self.replace("account", m[0], self.make_account) if account_remainder(m[0]) == 1 else m[0]
         if m["address"]:
             return self.replace("address", m[0], self.make_address) if max(map(int, m[0].split("."))) < 256 else m[0]
         if m["card"]:
@@ -149,6 +174,11 @@ class Surrogates:
         packed = encipher(self.key, f"address{n or ''}", packed, HEX)
         return ".".join(str(int(packed[i:i + 2], 16)) for i in range(0, 8, 2))
 
+    def make_account(self, text: str, n: int) -> str:
+        """Another account of the same country and format, with right check digits."""
+        body = encipher(self.key, f"account{n or ''}", text[4:])
+        return f"{text[:2]}{98 - account_remainder(text[:2] + '00' + body):02d}{body}"
+
     def make_card(self, text: str, n: int) -> str:
         """The issuer's digit stays, and so does whether the check digit is right."""
         new = text[0] + encipher(self.key, f"card{n or ''}", text[1:-1])
@@ -162,7 +192,7 @@ class Surrogates:
         people += [(KNOWN[m[1]], m[1], m[2]) for m in PAIR.finditer(text) if m[1] in KNOWN]
         self.originals |= {name for _, *names in people for name in names if name}
         for gender, given, surname in sorted(people, key=lambda p: p[1] is None):
-            script = "cyrillic" if re.match("[а-яё]", surname, re.IGNORECASE) else "latin"
+            script = "cyrillic" if re.match("[а-яё]", surname, re.IGNORECASE) else "han" if HAN.match(surname) else "latin"
             if given and given not in self.names:
                 names = GIVEN[gender, script]
                 self.names[given] = self.draw(f"name-{gender}", given, names, [f"-{name}" for name in names])
@@ -173,6 +203,9 @@ class Surrogates:
     def mention(self, m: re.Match) -> str:
         """A name as it is, in capitals, or with the s of a genitive."""
         word = m[0]
+        if word in CALENDAR and not ((before := BEFORE.search(m.string[max(0, m.start() - 40):m.start()]))
+                                     and (before[1] in TITLES or before[1] in self.names)):
+            return word
         for form, change in ((word, str), (word.title(), str.upper), (word.removesuffix("s"), "{}s".format)):
             if form in self.names and (change is not str.upper or word.isupper()):
                 self.counts["name"] += 1
@@ -206,6 +239,10 @@ class Surrogates:
                 text = pattern.sub(lambda m, make=make: m[0] if m[0] in self.taken else make(m), text)
         if self.names:
             text = MENTION.sub(self.mention, text)
+            # Chinese has no spaces, so names stand inside longer runs of characters
+            inside = sorted((name for name in self.names if len(name) > 1 and HAN.fullmatch(name)), key=len, reverse=True)
+            if inside:
+                text = re.sub("|".join(inside), self.mention, text)
         return text
 
 

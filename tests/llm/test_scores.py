@@ -190,6 +190,27 @@ def test_every_mention_of_a_person_and_common_phone_formats_are_replaced():
         assert phone not in new and found.counts["phone"] == 1 and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"Call {phone} now.")
 
 
+@pytest.mark.parametrize("text", [
+    "83.200.000 people live here", "it cost 12 500 000 euros", "250 000 000 stars", "the seasons 2019 2020 2021 were wet",
+    "sent at 1700000000000", "sent at 1700000000000000000", "ISBN 978-0-306-40615-7", "ISBN 0306406157", "bar code 9780306406157",
+    "part AB12 3456 7890 1234"])
+def test_ordinary_numbers_stay(text):
+    assert surrogates.Surrogates(b"key").rewrite(text) == text
+
+
+def test_months_stay_and_surrogates_keep_script_and_check_digits():
+    # the people and the account are made up for the test
+    m = re.fullmatch(r"Mr (\w+) came in May\. \w+ (\w+) left\.", surrogates.Surrogates(b"key").rewrite("Mr May came in May. John May left."))
+    assert m and m[1] == m[2] != "May"
+    m = re.fullmatch(r"Ms ([\u4e00-\u9fff]{2}) spoke\. 昨天(..)来了。", surrogates.Surrogates(b"key").rewrite("Ms 王芳 spoke. 昨天王芳来了。"))
+    assert m and m[1] == m[2] != "王芳"
+    for account in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"):
+        found = surrogates.Surrogates(b"key")
+        new = found.rewrite(f"Pay to {account}, please.")[7:-9]
+        assert new != account and new[:2] == account[:2] and surrogates.account_remainder(new) == 1 and found.counts["account"] == 1
+        assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", new)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", account))
+
+
 def test_toxicity_on_documents_kept_out_of_training(spark):
     rng = random.Random(7)
     plain = [f"word{i}" for i in range(300)]
