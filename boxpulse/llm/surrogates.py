@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from boxpulse.llm.blocks import with_text_result
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w+-][\w.+-]{0,63})@((?:[A-Za-z0-9-]+\.)+)([A-Za-z]{2,})")
-# A book number, which stays; a bank account (IBAN); a dotted address; a card number, which begins with an issuer's digits, as
-# timestamps and bar codes do not; or a phone number: in groups of three or four digits; international; with a leading
-# zero, which dates have too; or national with pairs of digits at the end.
+# A book number, which stays; a bank account (IBAN); a dotted address; a card number, which begins with an issuer's digits and
+# has a right check digit, as timestamps and bar codes do not; or a phone number: in groups of three or four digits;
+# international; with a leading zero, which dates have too; or national with pairs of digits at the end.
 NUMBER = re.compile(r"(?<![\w.])(?:(?P<book>ISBN(?:-1[03])?:? ?\d[\d -]{8,15}[\dX])"
                     r"|(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
                     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})|(?P<card>(?:[3-6]\d{12,18}|2[2-7]\d{14})|(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3})"
@@ -165,7 +165,7 @@ class Surrogates:
         if m["address"]:
             return self.replace("address", m[0], self.make_address) if max(map(int, m[0].split("."))) < 256 else m[0]
         if m["card"]:
-            return self.replace("card", m[0], self.make_card)
+            return self.replace("card", m[0], self.make_card) if checksum(re.sub(r"\D", "", m[0])) == 0 else m[0]
         head = COUNTRY.match(m[0]).end()
         return self.replace("phone", m[0], lambda t, n: t[:head] + encipher(self.key, f"phone{n or ''}", t[head:]))
 
@@ -180,7 +180,7 @@ class Surrogates:
         return f"{text[:2]}{98 - account_remainder(text[:2] + '00' + body):02d}{body}"
 
     def make_card(self, text: str, n: int) -> str:
-        """The issuer's digit stays, and so does whether the check digit is right."""
+        """The issuer's digit stays, and the check digit is right again."""
         new = text[0] + encipher(self.key, f"card{n or ''}", text[1:-1])
         plain = lambda t: re.sub(r"\D", "", t)
         shift = checksum(plain(text[:-1]) + "0") - checksum(plain(new) + "0")
