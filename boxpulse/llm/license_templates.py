@@ -44,21 +44,69 @@ TEMPLATES = [
                    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
                    "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
                    "for the specific language governing permissions and limitations under the License."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-                         "(at your option) any later version. This program is distributed in the hope that it will be useful, but "
-                         "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
-                         "PURPOSE. See the GNU General Public License for more details."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, "
+                   "AND DISTRIBUTION 1. Definitions."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
+                "file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
 ]
+
+# The GNU licences: identifier, name in notices, version.
+_GNU = [
+    ("GPL", "General", "1.0"), ("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"),
+    ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0"),
+]
+for _short, _name, _version in _GNU:
+    _number = _version.removesuffix(".0")
+    TEMPLATES += [
+        (f"{_short}-{_version}-or-later",
+         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+         f"{_name} Public License as published by the Free Software Foundation, either version {_number} of the License, or "
+         "(at your option) any later version. This program is distributed in the hope that it will be useful, but "
+         "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+         f"PURPOSE. See the GNU {_name} Public License for more details."),
+        (f"{_short}-{_version}-only", f"This work is licensed under the GNU {_name} Public License, version {_number}."),
+    ]
+# A notice without a version allows every version.
+TEMPLATES += [
+    ("GPL-1.0-or-later", "This work is licensed under the GNU General Public License."),
+    ("LGPL-2.0-or-later", "This work is licensed under the GNU Lesser General Public License."),
+]
+# How the full texts of the GNU licences introduce themselves.
+_FREEDOM = (
+    "The licenses for most software are designed to take away your freedom to share and change it. By contrast, the GNU General "
+    "Public License{} intended to guarantee your freedom to share and change free software--to make sure the software is free for "
+    "all its users. "
+)
+TEMPLATES += [
+    ("GPL-1.0-only", "The license agreements of most software companies try to keep users at the mercy of those companies. By contrast, "
+                     "our General Public License is intended to guarantee your freedom to share and change free software--to make sure "
+                     "the software is free for all its users."),
+    ("GPL-2.0-only", _FREEDOM.format(" is") + "This General Public License applies to most of the Free Software Foundation's software and to "
+                     "any other program whose authors commit to using it."),
+    ("GPL-3.0-only", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("AGPL-3.0-only", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically "
+                      "designed to ensure cooperation with the community in the case of network server software."),
+    ("LGPL-2.0-only", _FREEDOM.format("s are") + "This license, the Library General Public License, applies to some specially designated Free "
+                      "Software Foundation software, and to any other libraries whose authors decide to use it."),
+    ("LGPL-2.1-only", _FREEDOM.format("s are") + "This license, the Lesser General Public License, applies to some specially designated software "
+                      "packages--typically libraries--of the Free Software Foundation and other authors who decide to use it."),
+    ("LGPL-3.0-only", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU "
+                      "General Public License, supplemented by the additional permissions listed below."),
+]
+# Creative Commons licences by their conditions.
+for _short, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    TEMPLATES += [
+        (f"CC-{_short}-4.0", f"Licensed under CC {_short} 4.0."),
+        (f"CC-{_short}-4.0", f"This work is licensed under a Creative Commons {_name} 4.0 International License."),
+    ]

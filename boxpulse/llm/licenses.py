@@ -36,7 +36,7 @@ def bigrams(words: Column) -> Column:
 
 
 def find_runs(docs: DataFrame, templates: list[tuple[str, str]], min_dice: float) -> DataFrame:
-    """(doc_id, license, dice, n_passages) of runs of words; of runs that overlap, the one most like its template counts."""
+    """(doc_id, license, dice, n_passages) of runs of words; of runs that overlap, the one that shares most with its template counts."""
     ratio = (2 - min_dice) / min_dice
     known = [(name, grams, ceil(len(grams) / ratio - 1e-9), int(RUN_WORDS * ratio * len(grams)))
              for name, grams in ((name, template_bigrams(text)) for name, text in templates)]
@@ -50,7 +50,7 @@ def find_runs(docs: DataFrame, templates: list[tuple[str, str]], min_dice: float
     common = grams.select("doc_id", "grams", F.inline(F.array(F.struct(
         F.array_distinct(F.filter("grams", lambda g: g.isin(every))).alias("common")))))
     found = common.filter(F.size("common") >= min(need for _, _, need, _ in known)).join(
-        F.broadcast(lookup), F.size(F.array_intersect("common", "template")) >= F.col("need"))
+        F.broadcast(lookup), (F.size("common") >= F.col("need")) & (F.size(F.array_intersect("common", "template")) >= F.col("need")))
     at = F.filter(F.transform("grams", lambda g, i: F.when(g.isin(every) & F.array_contains("template", g), i)), lambda i: i.isNotNull())
     places = found.select("doc_id", "license", "grams", "template", "need", "longest", F.inline(F.array(F.struct(at.alias("at")))))
 
@@ -66,8 +66,10 @@ def find_runs(docs: DataFrame, templates: list[tuple[str, str]], min_dice: float
     runs = starts.select("doc_id", "license", "grams", "template", F.col("first.p").alias("start"), F.explode(lasts).alias("end"))
     own = runs.select("doc_id", "license", "template", "start", "end", F.inline(F.array(F.struct(
         F.array_distinct(F.slice("grams", F.col("start") + 1, F.col("end") - F.col("start") + 1)).alias("own")))))
-    dice = 2 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template"))
-    alike = own.select("doc_id", F.struct((-dice).alias("below"), "license", "start", "end").alias("run")).filter(
+    shared = F.size(F.array_intersect("own", "template"))
+    dice = 2 * shared / (F.size("own") + F.size("template"))
+    # a short notice may be the beginning of its sibling's, so the number of shared bigrams comes first
+    alike = own.select("doc_id", F.struct((-shared).alias("less"), (-dice).alias("below"), "license", "start", "end").alias("run")).filter(
         F.col("run.below") <= -min_dice)
     ranked = alike.groupBy("doc_id").agg(F.array_sort(F.collect_set("run")).alias("runs"))
     apart = F.aggregate("runs", F.slice("runs", 1, 0), lambda kept, run: F.when(
@@ -82,7 +84,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     Documents without a licence, without text or without doc_id give no row.
     A passage counts for the template most like it; ties go to the smaller
     identifier. n_passages is the number of lines, paragraphs and whole texts, or
-    of separate runs of words if those are more.
+    of separate runs of words if those are more. A full text of a GNU licence is
+    known by its introduction, and its appendix holds the notice as well.
     """
     known = [(number, name, template_bigrams(text)) for number, (name, text) in enumerate(templates)]
     ratio = (2 - min_dice) / min_dice

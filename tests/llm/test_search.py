@@ -141,3 +141,26 @@ def test_licences_are_found_inside_longer_texts(spark):
     rows = L.find_licenses(spark.createDataFrame(docs, SCHEMA)).collect()
     assert {(r["doc_id"], r["license"], r["n_passages"]) for r in rows} == {(1, "MIT", 1), (2, "BSD-3-Clause", 1), (3, "MIT", 1)}
     assert all(r["dice"] > 0.95 for r in rows)
+
+
+def test_sibling_licences_are_told_apart(spark):
+    gnu = ("Frob is free software; you can redistribute it and/or modify it under the terms of the GNU {0} Public License as published by the "
+           "Free Software Foundation; either version {1} of the License, or (at your option) any later version.\n\nFrob is distributed in the "
+           "hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+           "PARTICULAR PURPOSE. See the GNU {0} Public License for more details.")
+    creative = "This work is licensed under a Creative Commons Attribution{} International License."
+    texts = {
+        gnu.format("General", "2"): "GPL-2.0-or-later", gnu.format("General", "3"): "GPL-3.0-or-later",
+        gnu.format("Lesser General", "2.1"): "LGPL-2.1-or-later", gnu.format("Affero General", "3"): "AGPL-3.0-or-later",
+        creative.format(" 4.0"): "CC-BY-4.0", creative.format("-NonCommercial 4.0"): "CC-BY-NC-4.0",
+        creative.format("-ShareAlike 4.0"): "CC-BY-SA-4.0", creative.format("-NoDerivatives 4.0"): "CC-BY-ND-4.0",
+        creative.format("-NonCommercial-NoDerivatives 4.0"): "CC-BY-NC-ND-4.0", creative.format("-NonCommercial 3.0"): None,
+        "This work is licensed under the GNU General Public License.": "GPL-1.0-or-later",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": "MPL-1.1",
+    }
+    around = "The people of the town know the river. "
+    docs = [(i, text) for i, text in enumerate(texts)] + [(100 + i, f"{around}{text} {around}") for i, text in enumerate(texts)]
+    found = {(r["doc_id"] % 100, r["license"]) for r in L.find_licenses(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found == {(i, name) for i, name in enumerate(texts.values()) if name}
+    assert L.find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
