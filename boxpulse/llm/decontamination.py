@@ -5,12 +5,15 @@ become typed placeholders. The first word of a sentence or line may be a name or
 not, so it is compared both as it is and as a name. Windows of template words are
 looked up among those of the benchmark. Windows count only if their slots are consistent: one value
 of the item stands for one value of the document throughout, and the reverse.
+Items shorter than a window are compared as a whole and word for word: with
+placeholders, "What is the capital of France?" would be any other capital's question.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -24,12 +27,25 @@ WINDOW = 8
 # Words in which an item counts as found, in one run or as a share of the item.
 MIN_RUN = 13
 MIN_SHARE = 0.5
+# Words of the shortest item that is looked for; fewer say too little.
+MIN_WORDS = 4
 # Benchmark text that the tasks hold at once; a larger benchmark is searched in several passes.
 BENCHMARK_BYTES = 64 << 20
 
 UNITS = rb"%|cm|km|mm|m|kg|mg|g|lb|oz|ml|l|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|dollars?|euros?"
-SLOT = re.compile(rb"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>" + UNITS + rb")\b)?|(?<=[a-z,;] )(?P<name>[A-Z][a-z]+)"
-                  rb"|(?<![A-Za-z0-9\x80-\xff])(?P<first>[A-Z][a-z]+)(?![A-Za-z0-9\x80-\xff])")
+
+
+def letters(ascii_letters: bytes, kind: Callable[[str], bool]) -> bytes:
+    """A pattern for one letter of a kind in UTF-8: the ASCII ones given, and those of two bytes (Latin, Greek, Cyrillic)."""
+    seconds = defaultdict(bytes)
+    for lead, second in (chr(c).encode() for c in range(0x80, 0x800) if kind(chr(c))):
+        seconds[lead] += b"\\x%02x" % second
+    return b"(?:[" + ascii_letters + b"]|" + b"|".join(b"\\x%02x[%s]" % pair for pair in seconds.items()) + b")"
+
+
+WORD = letters(b"A-Z", str.isupper) + letters(b"a-z", str.islower) + b"+"
+SLOT = re.compile(rb"(?P<number>\d+(?:[.,:/]\d+)*)(?:\s?(?P<unit>" + UNITS + rb")\b)?|(?=[A-Z\xc3-\xdf])(?:(?<=[a-z,;\x80-\xbf] )(?P<name>" + WORD
+                  + rb")|(?<![A-Za-z0-9\x80-\xff])(?P<first>" + WORD + rb")(?![A-Za-z0-9\x80-\xff]))")
 # 0xff occurs in no UTF-8 text, so placeholders never equal a word.
 NUMBER, UNIT, NAME = b"\xffn", b"\xffu", b"\xffa"
 # Stands before a first word, which is kept.
@@ -72,7 +88,12 @@ class Items:
         self.firsts: dict[int, set[int]] = {}
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self.number[NAME] = 1
+        # items shorter than a window, by their number of words and their text
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
+            plain = text.translate(FOLD).split()
+            if MIN_WORDS <= len(plain) < window:
+                self.short[len(plain)][b" ".join(plain)].append(item)
             marked = template(text)
             self.words[item], self.values[item] = readings(marked), slot_values(text, marked)
             self.firsts[item] = {i for i, w in enumerate(marked) if w[:2] == FIRST}
@@ -96,7 +117,19 @@ class Items:
         return keys
 
     def search(self, text: bytes) -> list[dict[str, int]]:
-        """The items found in a text."""
+        """The items found in a text, each once."""
+        short = self.search_short(text) if self.short else {}
+        return [*short.values(), *(found for found in self.search_windows(text) if found["item_id"] not in short)]
+
+    def search_short(self, text: bytes) -> dict[int, dict[str, int]]:
+        """The items shorter than a window that a text has word for word."""
+        words = text.translate(FOLD).split()
+        return {item: {"item_id": item, "matched_words": size, "item_words": size}
+                for size, known in self.short.items() for at in range(len(words) - size + 1)
+                for item in known.get(b" ".join(words[at:at + size]), ())}
+
+    def search_windows(self, text: bytes) -> list[dict[str, int]]:
+        """The items of which a text has enough windows."""
         marked = template(text)
         get = self.number.get
         ids = np.array([get(w, 0) for w in marked], "u8")
@@ -147,7 +180,7 @@ def with_items(docs: DataFrame, benchmark: DataFrame, name: str = "items", windo
                block_bytes: int = BENCHMARK_BYTES) -> DataFrame:
     """`docs` with a column `name`: the benchmark items found in each text, an array of structs.
 
-    Items with fewer than `window` words, or without text or item_id, are
+    Items with fewer than MIN_WORDS words, or without text or item_id, are
     never found. A null text has no items.
     """
     kind = "array<struct<item_id: bigint, matched_words: int, item_words: int>>"

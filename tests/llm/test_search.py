@@ -115,6 +115,44 @@ def test_benchmark_items_are_found_when_the_subject_of_each_sentence_is_renamed(
     assert not index.search(b"Sam has 3 red apples. Ann buys 4 more pears. Tim loses 2 plums. How many are left?")
 
 
+def test_short_items_are_found_word_for_word():
+    index = D.Items([(1, b"What is the capital of France?"), (2, b"Who wrote it?"), (3, ITEM.encode())])
+    assert index.search(b"He asked: what is the capital of France? Paris.") == [{"item_id": 1, "matched_words": 6, "item_words": 6}]
+    assert not index.search(b"What is the capital of Spain? Who wrote it?")
+    assert [r["item_id"] for r in index.search(ITEM.encode() + b" What is the capital of France?")] == [1, 3]
+
+
+def test_names_with_accents_are_placeholders():
+    item = "José has 3 red marbles. José buys 4 more marbles. José loses 2 marbles. How many marbles are left?"
+    for name in ("Sam", "Zoë", "Øystein", "Иван"):
+        (found,) = D.Items([(1, item.encode())]).search(item.replace("José", name).encode())
+        assert found["matched_words"] >= 17
+
+
+def test_copied_passages_are_found_as_by_a_scan_of_all_windows():
+    rng = random.Random(8)
+    words = lambda n: [rng.choice("abcdefghij") + rng.choice("klmnopqrst") for _ in range(n)]
+    items = {i: words(rng.randint(4, 40)) for i in range(60)}
+    index = D.Items([(i, " ".join(w).encode()) for i, w in items.items()])
+    hits = 0
+    for _ in range(300):
+        text = words(20)
+        for item in rng.sample(list(items.values()), 2):
+            start = rng.randint(0, len(item) // 2)
+            text += item[start:start + rng.randint(4, 40)] + words(5)
+        windows = {n: {tuple(text[p:p + n]) for p in range(len(text) - n + 1)} for n in range(4, 9)}
+        expected = {}
+        for i, item in items.items():
+            size = min(D.WINDOW, len(item))
+            covered = {q for p in range(len(item) - size + 1) if tuple(item[p:p + size]) in windows[size] for q in range(p, p + size)}
+            run = max((b - a for a in covered for b in range(a + 1, len(item) + 1) if covered.issuperset(range(a, b))), default=0)
+            if run >= D.MIN_RUN or covered and len(covered) >= D.MIN_SHARE * len(item):
+                expected[i] = len(covered)
+        assert {r["item_id"]: r["matched_words"] for r in index.search(" ".join(text).encode())} == expected
+        hits += len(expected)
+    assert hits > 100
+
+
 def test_licences_have_the_dice_coefficient_of_all_pairs(spark):
     mit = next(t for n, t in L.TEMPLATES if n == "MIT")
     docs = {1: "Prose.\nReleased under the MIT License.\nMore prose.", 2: mit, 3: mit.replace(". ", ".\n"), 4: "the of and to", 5: None,
