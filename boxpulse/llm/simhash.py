@@ -159,7 +159,9 @@ def hexadecimal(column: str) -> F.Column:
 def keep_first(docs: DataFrame, **options) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate group, all columns kept.
 
-    A row without doc_id stays.
+    A row without doc_id stays. Rows that share a doc_id go only if each of them
+    has a near duplicate with a smaller one, so no text is lost with another.
     """
-    found = near_duplicates(docs, **options).filter("component_id <> doc_id").select("doc_id")
+    found = near_duplicates(docs, **options).groupBy("doc_id").agg(F.max("component_id").alias("component_id")).filter(
+        "component_id <> doc_id").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)

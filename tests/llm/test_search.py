@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from boxpulse.llm import decontamination as D
 from boxpulse.llm import licenses as L
@@ -61,6 +62,21 @@ def test_simhash_groups_equal_those_of_all_pairs(spark, texts, tile_rows):
     assert {r["doc_id"]: r["fingerprint"] % 2**64 for r in rows} == prints
 
 
+def test_a_text_stays_if_another_with_its_id_is_a_duplicate(spark, texts):
+    docs = [(1, texts[3]), (2, texts[3]), (2, texts[5]), (3, texts[3]), (None, texts[3])]
+    kept = H.keep_first(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert {tuple(r) for r in kept} == {docs[0], docs[1], docs[2], docs[4]}
+
+
+def test_fingerprints_equal_a_count_of_bits():
+    text = "One two  three\tfour FIVE six one two three four"
+    words = text.lower().split()
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]), seed=42) for i in range(len(words) - 3)]
+    expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert H.fingerprint(text.encode()) == expected
+    assert H.fingerprint(b"Two words") == xxhash.xxh64_intdigest("two words", seed=42) and H.fingerprint(b" ") == 0
+
+
 def test_tile_links_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 2**63, 30, dtype="u8")
