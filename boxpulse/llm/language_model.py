@@ -331,11 +331,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Scores are log10 probabilities of the lower-cased words and the end:
     base_score under add-one word frequencies, score under the context trie.
-    A null text has its end as its only token. doc_id must be filled.
+    A null text has its end as its only token. A row without doc_id is left out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(MIN_BUCKETS, size // BUCKET_BYTES)
-    found = stored(read_blocks(docs, buckets), "words")
+    found = stored(read_blocks(docs.filter("doc_id IS NOT NULL"), buckets), "words")
     short = docs.sparkSession.sparkContext.broadcast(short_contexts(found))
     totals = stored(add_buckets(found, short), "totals")
     tokens, types = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()

@@ -119,6 +119,11 @@ def test_mix_keeps_every_row_without_or_with_the_same_id(spark):
     assert X.mix(docs).count() == 25
 
 
+def test_language_model_keeps_large_ids_beside_rows_without_one(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a text"), (None, "a text"), (2, None)], SCHEMA)
+    assert {r["doc_id"] for r in M.score_documents(docs).collect()} == {2**60 + 1, 2}
+
+
 def test_surrogates_need_a_key_that_is_not_in_the_code(spark):
     assert surrogates.secret_key(spark) != surrogates.secret_key(spark)
     spark.conf.set("spark.boxpulse.surrogateKey", "made up for the test")
