@@ -150,12 +150,13 @@ def raw_feature_vectors(lines: DataFrame, feature_tokens: tuple[int, ...] = S.FE
     A record qualifies when every listed token exists and is a decimal number;
     other tokens are not checked and markers such as -1 stay as values.
     """
-    tokens = tk.split_line("value")
-    reads = [tk.read_double(tk.token(tokens, i)) for i in feature_tokens]
+    # split in a projection of its own: inside the generator every use of the tokens would split the line again
+    split = spread(lines.select("record_id", "value")).select("record_id", tk.split_line("value").alias(_TOKENS))
+    reads = [tk.read_double(tk.token(F.col(_TOKENS), i)) for i in feature_tokens]
     ok = F.lit(True)
     for _, good in reads:
         ok = ok & F.coalesce(good, F.lit(False))
-    vectors = spread(lines.select("record_id", "value")).select(
+    vectors = split.select(
         "record_id", F.inline(F.array(F.struct(F.array(*[v for v, _ in reads]).alias("features"), ok.alias("ok"))))
     )
     return vectors.where("ok").select("record_id", "features").distinct()

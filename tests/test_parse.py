@@ -135,6 +135,11 @@ def test_copies_count_once_and_equal_text_under_new_id_counts_again(spark):
     assert P.row_counts(df).first().asDict() == {"received": 3, "failures": 2, "parsed": 2, "rejected": 1}
 
 
+def test_raw_feature_vectors_split_each_line_once(spark):
+    plan = P.raw_feature_vectors(lines_frame(spark, [GOOD]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_raw_feature_vectors_check_only_listed_tokens(spark):
     broken_elsewhere = with_token(GOOD, 3, "31/02/2016")
     broken_feature = with_token(GOOD, 34, "X")
