@@ -23,6 +23,7 @@ from boxpulse.functions import tokens as tk
 REASON = "reason"
 _TOKENS = "__tokens"
 _LINE = "__line"
+_OK = "__ok"
 _NAMES = [f"__v{i}" for i in range(len(S.FIELDS))]
 
 
@@ -61,17 +62,18 @@ def _fast_ok() -> Column:
 
 
 @cache
-def _fields(last: str) -> Column:
-    """A one-element `inline` of the typed fields and of a last column: `reason`, or `__ok` for good lines."""
-    if last == REASON:
-        tokens = F.col(_TOKENS)
-        checks = [(f, tk.field_form_ok(tokens, f, F.col(n))) for f, n in zip(S.FIELDS, _NAMES)]
-        value = F.when(_fast_ok(), F.lit(None).cast("string")).otherwise(
-            F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
-    else:
-        value = _fast_ok()
-    fields = [F.col(n).alias(f.name) for f, n in zip(S.FIELDS, _NAMES)]
-    return F.inline(F.array(F.struct(*fields, value.alias(last))))
+def _fields() -> Column:
+    """A one-element `inline` of the typed fields and `__ok`, which is true for good lines."""
+    return F.inline(F.array(F.struct(*[F.col(n).alias(f.name) for f, n in zip(S.FIELDS, _NAMES)], _fast_ok().alias(_OK))))
+
+
+@cache
+def _reason_column() -> Column:
+    """A one-element `inline` of `reason`, worked out from the typed fields of lines that are not good."""
+    tokens = F.col(_TOKENS)
+    checks = [(f, tk.field_form_ok(tokens, f, F.col(f.name))) for f in S.FIELDS]
+    reason = F.when(~F.col(_OK), F.coalesce(_reason(tokens, checks), F.lit("malformed line")))
+    return F.inline(F.array(F.struct(reason.alias(REASON))))
 
 
 def _typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -82,7 +84,7 @@ def _typed_lines(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
 def well_formed(lines: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """The typed fields of the well-formed lines only: no reasons are worked out. Copies are not removed here."""
-    return _typed_lines(lines, keep).select(*keep, _fields("__ok")).where("__ok").drop("__ok")
+    return _typed_lines(lines, keep).select(*keep, _fields()).where(_OK).drop(_OK)
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")) -> DataFrame:
@@ -96,10 +98,12 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("record_id", "value")
     real calendar dates); only lines failing that are checked field by field
     to name the first problem. The typed fields are ordinary projected columns
     (split once, shared by common-subexpression elimination, generated as
-    separate small methods); the final one-element `inline` keeps the
-    optimizer from copying the parse into later filters.
+    separate small methods); a one-element `inline` keeps the optimizer from
+    copying the parse into later filters, and a second one keeps the reasons'
+    many checks apart from the code that every line runs through.
     """
-    return _typed_lines(lines, keep).select(*keep, _fields(REASON))
+    typed = _typed_lines(lines, keep).select(*keep, _TOKENS, _fields())
+    return typed.select(*keep, *S.FIELD_NAMES, _reason_column())
 
 
 def spread(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +37,7 @@ from boxpulse.sources.tables import flat_messages, nest_messages
 from boxpulse.sources.versions import Version, VersionedTable
 from boxpulse.streaming import state
 from boxpulse.streaming.failures import to_kafka
-from boxpulse.streaming.record_index import RecordIndex, stream_partition
+from boxpulse.streaming.record_index import Ranges, RecordIndex, stream_partition
 from boxpulse.streaming.sources import record_stream
 
 STORED_SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), *S.MESSAGE_SCHEMA.fields])
@@ -73,14 +73,24 @@ def _at_once(spark: SparkSession, writes: list[Callable[[], object]]) -> list:
     return [write.result() for write in started]
 
 
-def _counted(parsed: DataFrame) -> tuple[dict[str, list[int]], dict[str, int]]:
+def _ranges(records: DataFrame, *counts: Column) -> tuple[Ranges, list[Row]]:
+    """The range of record ids per stream partition, and the rows that it and `counts` come from."""
+    rows = records.groupBy(stream_partition().alias("partition")).agg(
+        F.min("record_id").alias("low"), F.max("record_id").alias("high"), *counts).collect()
+    return {r["partition"]: [r["low"], r["high"]] for r in rows}, rows
+
+
+def _counted(parsed: DataFrame) -> tuple[Ranges, dict[str, int]]:
     """The range of record ids per stream partition, and the batch's counts."""
-    rows = parsed.groupBy(stream_partition().alias("partition")).agg(
-        F.min("record_id").alias("low"), F.max("record_id").alias("high"),
-        F.count(F.lit(1)).alias("received"), F.count_if("failure").alias("failures"),
-        F.count_if(F.col(REASON).isNull()).alias("stored")).collect()
-    counts = {name: sum(r[name] for r in rows) for name in ("received", "failures", "stored")}
-    return {r["partition"]: [r["low"], r["high"]] for r in rows}, counts
+    ranges, rows = _ranges(parsed, F.count(F.lit(1)).alias("received"), F.count_if("failure").alias("failures"),
+                           F.count_if(F.col(REASON).isNull()).alias("stored"))
+    return ranges, {name: sum(r[name] for r in rows) for name in ("received", "failures", "stored")}
+
+
+def _unstored(batch: DataFrame, index: RecordIndex, known: Version) -> DataFrame:
+    """The records of a batch that the index does not hold. Only their ids are read to tell."""
+    stored = index.stored_among(batch, _ranges(batch)[0], known) if known.parts else None
+    return batch if stored is None else batch.join(stored, "record_id", "left_anti")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int] | None, targets: IngestTargets, run: str = "load",
@@ -99,15 +109,11 @@ def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int] | None, tar
     epoch = batch_id if epoch is None else epoch
     if known.has(run, epoch):
         return None
-    parsed = parse_lines(records(batch), keep=("record_id", "value")).withColumn("failure", is_failure_line("value")).persist()
-    kept = [parsed]
+    # stored records go first: they are neither parsed nor kept
+    new = records(_unstored(batch, index, known))
+    parsed = parse_lines(new, keep=("record_id", "value")).withColumn("failure", is_failure_line("value")).persist()
     try:
         ranges, counts = _counted(parsed)
-        stored = index.stored_among(parsed, ranges, known) if ranges else None
-        if stored is not None:
-            parsed = parsed.join(stored, "record_id", "left_anti").persist()
-            kept.append(parsed)
-            ranges, counts = _counted(parsed)
         if counts["received"] == 0:
             return None
         numbers = f"{run} batches"
@@ -130,8 +136,7 @@ def ingest_batch(batch: DataFrame, batch_id: int | Callable[[], int] | None, tar
         index.table.add(ids, run, epoch, counters={numbers: number})
         return number
     finally:
-        for frame in kept:
-            frame.unpersist()
+        parsed.unpersist()
 
 
 def start_ingest(records: DataFrame, targets: IngestTargets, checkpoint: str, trigger: dict | None = None,

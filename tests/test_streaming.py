@@ -216,6 +216,23 @@ def test_late_files_copies_and_second_checkpoints_store_each_record_once(spark,
     assert sum(r["received"] for r in IJ.read_metrics(spark, targets).collect()) == P.row_counts(lines).first()["received"]
 
 
+def test_records_stored_before_are_not_parsed_again(spark, day_files, tmp_path, monkeypatch):
+    lines, _ = day_files
+    targets, parsed, parse = targets_in(str(tmp_path / "out")), [], IJ.parse_lines
+
+    def counting(rows, keep):
+        parsed.append(rows.count())
+        return parse(rows, keep)
+
+    monkeypatch.setattr(IJ, "parse_lines", counting)
+    early = lines.where("record_id % 3 = 0")
+    IJ.ingest_batch(early, 0, targets)
+    IJ.ingest_batch(lines, 1, targets)
+    known, every = P.records(early).count(), P.records(lines).count()
+    assert parsed == [known, every - known]
+    assert_same_rows(IJ.read_messages(spark, targets).collect(), P.parse_messages(lines).collect())
+
+
 def test_ingest_goes_on_after_compaction(spark, day_files, tmp_path):
     """Ingest, compact, restart, replay under a new checkpoint, compact again: the stored records stay exact."""
     lines, files = day_files
